@@ -56,7 +56,7 @@ def parse_price_lines(lines: DataFrame, line_col: str = "line", marker: str = "e
     bad_price = F.lit(False)
     for p in prices:
         bad_price = bad_price | ~p.rlike(_DECIMAL)
-    parsed_date = F.try_to_date(f[2], F.lit("yyyy-MM-dd"))
+    parsed_date = F.try_to_date(f[2], "yyyy-MM-dd")
     reason = (
         F.when(F.size("_f") != 9, F.concat(F.lit("expected 9 fields, found "), F.size("_f").cast("string")))
         .when(~f[2].rlike(_DATE) | parsed_date.isNull(), F.lit("date is not yyyy-MM-dd"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +24,38 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
-def read_small_files(spark: SparkSession, paths: str | Sequence[str], split_bytes: int = 50_000) -> DataFrame:
-    """Like ``read_lines`` for folders of many small files, packed into splits of about ``split_bytes``.
+@contextmanager
+def small_file_splits(spark: SparkSession, split_bytes: int = 50_000):
+    """Within the block, pack many small files into input splits of about ``split_bytes``.
 
-    Spark packs several files into one input partition when the session's
-    ``spark.sql.files.maxPartitionBytes`` and ``spark.sql.files.openCostInBytes`` allow;
-    this sets both for the session, since file splits are planned when the scan runs.
+    File splits are planned when a scan runs, from the session's
+    ``spark.sql.files.maxPartitionBytes`` and ``spark.sql.files.openCostInBytes``; the
+    job's action must run inside the block. The previous values come back afterwards.
+    """
+    keys = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def read_small_files(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
+    """(file_name, line) of every file under ``paths``, recursively; run it inside ``small_file_splits``.
+
+    With ``line_sep`` only that separator ends a line.
     """
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
-        spark.read.option("recursiveFileLookup", "true").text(paths)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    )
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    return reader.text(paths).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
 def read_delimited(
