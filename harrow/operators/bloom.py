@@ -64,7 +64,7 @@ def bloom_build(df: DataFrame, keys: Sequence[str], m: int, k: int, types: Seque
         present = present & c.isNotNull()
     pos = df.where(present).select(F.explode(F.array(*_positions(cols, m, k))).alias("_pos"))
     words = pos.groupBy(F.floor(F.col("_pos") / 64).cast("bigint").alias("word")).agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), F.pmod(F.col("_pos"), F.lit(64)).cast("int"))).alias("bits")
+        F.bit_or(F.expr("shiftleft(1L, CAST(pmod(_pos, 64) AS INT))")).alias("bits")
     )
     return BloomFilter(words, m, k)
 

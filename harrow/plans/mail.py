@@ -80,7 +80,7 @@ def run_tf_idf(spark: SparkSession, root: str, out: str, mode: str = "overwrite"
     packed = f"{out}/corpus"
     pack_corpus_from(spark, root, packed)
     scores = tf_idf_from_corpus(spark, packed)
-    text = scores.select("term", "filename", F.format_number("tf_idf", "0.########").alias("tf_idf"))
+    text = scores.select("term", "filename", F.expr("format_number(tf_idf, '0.########')").alias("tf_idf"))
     sinks.write_delimited(text, f"{out}/scores", "\t", mode)
     return scores
 
