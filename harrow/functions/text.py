@@ -26,7 +26,10 @@ STOP_WORDS = (
     "what", "when", "where", "who", "will", "with", "and", "www",
 )
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -42,7 +45,7 @@ def drop_trailing_empty(tokens) -> Column:
     """Drop the empty strings at the end of an array; an all-empty array becomes empty."""
     tokens = _col(tokens)
     from_end = F.array_position(F.reverse(F.transform(tokens, lambda t: t != F.lit(""))), True)
-    return F.when(from_end == 0, _EMPTY_STRINGS).otherwise(
+    return F.when(from_end == 0, _empty_strings()).otherwise(
         F.slice(tokens, F.lit(1), F.size(tokens) - from_end + 1)
     )
 
