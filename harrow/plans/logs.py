@@ -62,3 +62,21 @@ def log_search(spark: SparkSession, root: str, needle: str = "disk") -> DataFram
     """(log_id, day, level, line) once per matching token; written sorted and compressed, read back."""
     out = run_log_search(spark, root, scratch(spark, "log_search"), needle)
     return spark.read.parquet(out)
+
+
+LOG_ERROR_WINDOWS_SQL = """
+WITH s AS (
+  SELECT host, regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}),[0-9]{3} (INFO|WARN|ERROR|DEBUG|FATAL)( |$)', 1) AS d,
+         regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}),[0-9]{3} (INFO|WARN|ERROR|DEBUG|FATAL)( |$)', 2) AS t,
+         regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}),[0-9]{3} (INFO|WARN|ERROR|DEBUG|FATAL)( |$)', 3) AS level
+  FROM daemon_logs
+  WHERE regexp_matches(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}),[0-9]{3} (INFO|WARN|ERROR|DEBUG|FATAL)( |$)')
+), e AS (SELECT host, CAST(strptime(d || ' ' || t, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS ts FROM s WHERE level IN ('ERROR', 'FATAL'))
+SELECT host, CAST(make_timestamp(CAST(floor(epoch(ts) / 600) * 600 * 1000000 AS BIGINT)) AS TIMESTAMP) AS window_start,
+       count(*) AS errors
+FROM e GROUP BY ALL"""
+
+
+def log_error_windows(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+    """(host, window_start, errors): ERROR and FATAL lines per host in aligned event-time windows."""
+    return logs.error_windows(read_table(spark, root, "daemon_logs", ["host", "line"]), minutes)
