@@ -69,7 +69,12 @@ def _bars(spark: SparkSession, root: str, cluster_by: str | None = "symbol") ->
 
 
 def _closes(spark: SparkSession, root: str, cluster_by: str | None = None) -> DataFrame:
-    return series.closing_prices(_bars(spark, root, cluster_by))
+    # A row without a close never sets the current close, so for a close-only series
+    # it is dropped in the scan; other measures need every row (sparse restatements).
+    quotes = read_table(spark, root, "quotes", ["symbol", "trade_date", "close", "loaded_at"])
+    bars = series.current_bars(quotes.where(F.col("close").isNotNull()), measures=("close",), carry=(),
+                               cluster_by=cluster_by)
+    return series.closing_prices(bars)
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
