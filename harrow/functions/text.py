@@ -73,14 +73,20 @@ def decode_utf8(binary) -> Column:
     return F.make_valid_utf8(_col(binary).cast("string"))
 
 
+# A maximal run of ASCII letters, digits and underscore that starts with a letter and
+# holds no underscore: the only runs that can become terms.
+_TERM_RUN = r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z0-9]*(?![A-Za-z0-9_])"
+
+
 def mail_terms(text) -> Column:
-    """Array of kept terms of a text: ASCII word runs, lower-cased, letter first, no stop words."""
-    words = F.regexp_extract_all(_col(text), F.lit("[A-Za-z0-9_]+"), 0)
-    lowered = F.transform(words, lambda w: F.lower(w))
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    return F.filter(
-        lowered, lambda w: w.rlike("^[a-z][a-z0-9]*$") & ~F.array_contains(stop, w)
-    )
+    """Array of kept terms of a text: ASCII word runs, lower-cased, letter first, no stop words.
+
+    One regular expression finds exactly the word runs that start with a letter and
+    have no underscore, so lower-casing them gives ``[a-z][a-z0-9]*``; the stop-word test
+    is an ``IN`` list, which Spark evaluates as a hash-set lookup.
+    """
+    runs = F.regexp_extract_all(_col(text), F.lit(_TERM_RUN), 0)
+    return F.filter(F.transform(runs, lambda w: F.lower(w)), lambda w: ~w.isin(*STOP_WORDS))
 
 
 def split_lines(text) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harrow.functions.text import decode_utf8, mail_terms, split_lines
+from harrow.session import spread
 
 
 def document_terms(corpus: DataFrame, name: str = "filename", contents: str = "contents") -> DataFrame:
     """(filename, terms, doc_terms): the kept terms of each document and their number."""
-    return corpus.select(name, mail_terms(decode_utf8(F.col(contents))).alias("terms")).withColumn(
+    return spread(corpus.select(name, contents)).select(name, mail_terms(decode_utf8(F.col(contents))).alias("terms")).withColumn(
         "doc_terms", F.size("terms").cast("bigint")
     )
 

@@ -73,13 +73,16 @@ def tf_idf_from_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_tf_idf(spark: SparkSession, root: str, out: str, mode: str = "overwrite") -> DataFrame:
-    """Standalone job: pack, score, and write ``term TAB filename TAB score`` (8 decimals at most).
+    """Standalone job: pack the files, score every term, write the scores.
 
-    Returns the scores as doubles, read from the packed corpus in ``out/corpus``.
+    Scores are computed once and stored as doubles in ``out/table``; the text output
+    ``term TAB filename TAB score`` (at most 8 decimals) in ``out/scores`` is formatted
+    from that table. Returns the stored doubles.
     """
     packed = f"{out}/corpus"
     pack_corpus_from(spark, root, packed)
-    scores = tf_idf_from_corpus(spark, packed)
+    tf_idf_from_corpus(spark, packed).write.mode(mode).parquet(f"{out}/table")
+    scores = spark.read.parquet(f"{out}/table")
     text = scores.select("term", "filename", F.expr("format_number(tf_idf, '0.########')").alias("tf_idf"))
     sinks.write_delimited(text, f"{out}/scores", "\t", mode)
     return scores

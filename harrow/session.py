@@ -46,6 +46,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
+def spread(df):
+    """Spread rows over all cores when the scan yields fewer partitions than that.
+
+    A CPU-heavy per-row step (term extraction over whole documents) runs one task per
+    input partition; a small input stored in one row group would run on one core. On a
+    large input the scan already has at least as many partitions and this does nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
 
