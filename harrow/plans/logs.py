@@ -50,10 +50,12 @@ def run_log_search(spark: SparkSession, root: str, out: str, needle: str = "disk
     """Standalone job: matches sorted by day then level, written compressed to ``out``.
 
     Shuffle blocks are compressed by Spark's default ``spark.shuffle.compress``; the
-    output uses ``codec``. The sort is a range-partitioned global sort, so each output
-    file holds one contiguous range of (day, level).
+    output uses ``codec``. The sort is a range-partitioned global sort. ``log_id`` breaks
+    ties inside a (day, level): the log covers a fixed span of days, so one day's INFO
+    lines are a fixed share of any input, and the tie-breaker lets the range partitioner
+    split such a key over several tasks instead of sorting it in one.
     """
-    found = log_search_frame(spark, root, needle).orderBy("day", "level")
+    found = log_search_frame(spark, root, needle).orderBy("day", "level", "log_id")
     sinks.write_compressed(found, out, codec, "parquet", mode)
     return out
 

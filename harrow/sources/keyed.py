@@ -58,8 +58,9 @@ def upsert_keyed(puts: DataFrame, path: str, key: str, version: str, columns: Se
         dominated = (F.col("_sv") > F.col("version")) | ((F.col("_sv") == F.col("version")) & (F.col("_sval") >= F.col("value")))
         cond = [incoming["row_key"] == stored["row_key"], incoming["column"] == stored["column"], dominated]
         incoming = incoming.join(stored, cond, "left_anti")
-    if incoming.isEmpty():
-        return 0
+        # Skip the write when nothing beats the stored cells, so the table stays as it was.
+        if incoming.isEmpty():
+            return 0
     obs = Observation("cells_appended")
     incoming.select("row_key", "column", "version", "value").observe(obs, F.count(F.lit(1)).alias("n")).write.mode(
         "append"

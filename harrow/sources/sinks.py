@@ -28,18 +28,23 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "erro
 def write_routed(df: DataFrame, route: str, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """One pass writing each value of ``route`` to its own folder ``path/<route>=<value>``.
 
-    Rows are clustered by the route first, so each folder gets whole files and a route
-    with no rows gets no folder and no empty file.
+    A partitioned write opens a file only for the route values a task actually holds,
+    so a route with no rows gets no folder and no task writes an empty file. The rows
+    are not clustered by route first, which would send a whole route to one task.
     """
-    df.repartition(route).write.mode(mode).partitionBy(route).format(fmt).save(path)
+    df.write.mode(mode).partitionBy(route).format(fmt).save(path)
 
 
 def write_sharded(df: DataFrame, shard: str, path: str, mode: str = "errorifexists", fmt: str = "parquet",
-                  sort: Sequence[str] = ()) -> None:
-    """One folder per shard value, each holding one file, optionally sorted inside."""
-    out = df.repartition(shard)
+                  sort: Sequence[str] = (), one_file: bool = False) -> None:
+    """One folder per shard value, optionally sorted inside; no empty files.
+
+    With ``one_file`` each shard is gathered into a single task and file; use it only
+    for small results (per-state summaries), since a shard then costs one task.
+    """
+    out = df.repartition(shard) if one_file else df
     if sort:
-        out = out.sortWithinPartitions(*sort)
+        out = out.sortWithinPartitions(shard, *sort)
     out.write.mode(mode).partitionBy(shard).format(fmt).save(path)
 
 
