@@ -25,6 +25,11 @@ MONEYFLOW_SQL_FUNCTION = (
 )
 
 
+def register_moneyflow(spark) -> None:
+    """Register the SQL function ``moneyflow(high, low, close, volume)`` in the session."""
+    spark.sql(MONEYFLOW_SQL_FUNCTION)
+
+
 def row_key(date="trade_date", symbol="symbol") -> Column:
     """Row key: the date as yyyy-MM-dd immediately followed by the symbol."""
     return F.concat(F.date_format(_col(date), "yyyy-MM-dd"), _col(symbol))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.functions.market import MONEYFLOW_SQL_FUNCTION, first_letter_shard, key_date, key_symbol, row_key
+from harrow.functions.market import first_letter_shard, register_moneyflow, key_date, key_symbol, row_key
 from harrow.operators import bloom, joins, layout, series
 from harrow.session import scratch
 from harrow.sources import keyed, sinks
@@ -208,7 +208,7 @@ def money_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def money_flow_sql_limited(spark: SparkSession, root: str, n: int = 10000) -> DataFrame:
     """Register ``moneyflow`` as a SQL function and call it over raw quotes rows; any ``n`` rows."""
-    spark.sql(MONEYFLOW_SQL_FUNCTION)
+    register_moneyflow(spark)
     read_table(spark, root, "quotes").createOrReplaceTempView("harrow_quotes")
     return spark.sql(
         "SELECT symbol, trade_date, moneyflow(high, low, close, volume) AS money_flow "

@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Fixed schemas of the delimited inputs, by field position.
+PRICE_SCHEMA = (
+    "exchange string, symbol string, trade_date date, open double, high double, low double, close double, "
+    "volume bigint, adj_close double"
+)
+DIVIDEND_SCHEMA = "exchange string, symbol string, ex_date date, dividend double"
+COUNTY_SCHEMA = ", ".join(f"f{i} string" for i in range(12))
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read the Parquet table ``name`` from folder ``root``, keeping only ``columns``."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -73,3 +82,12 @@ def read_delimited(
     lines = lines.where(F.col("value") != "")
     parsed = F.from_csv(F.col("value"), schema, {"sep": sep, "mode": mode, "dateFormat": "yyyy-MM-dd"})
     return lines.select(parsed.alias("r")).select("r.*")
+
+
+def read_key_value(spark: SparkSession, paths: str | Sequence[str], sep: str = "\t") -> DataFrame:
+    """(key, value) per line of the text files: split at the first ``sep``; no separator gives ''."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    parts = F.split(F.col("value"), sep, 2)
+    return spark.read.text(paths).select(
+        F.get(parts, 0).alias("key"), F.coalesce(F.get(parts, 1), F.lit("")).alias("value")
+    )
