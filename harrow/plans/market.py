@@ -20,7 +20,7 @@ from harrow.sources.exchange import read_sequence_file, write_sequence_file
 from harrow.sources.files import read_delimited, read_table
 
 # ---------------------------------------------------------------------------------
-# Reference SQL building blocks
+# SQL building blocks: the same results stated in plain SQL
 
 CURRENT_BARS_SQL = """
 per_version AS (
