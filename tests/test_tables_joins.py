@@ -115,3 +115,16 @@ def test_shard_by_initial_is_non_negative(spark):
     df = spark.createDataFrame([("SC",), (" ABCD",), ("!x",)], "state string")
     got = dict(rows(layout.shard_by_initial(df, "state", 3, 65)))
     assert got == {"SC": (ord("S") - 65) % 3, " ABCD": 0, "!x": (ord("!") - 65) % 3}
+
+
+def test_population_split_points_balance_ranges(spark, data_dir):
+    from harrow.plans import tables as table_jobs
+
+    for scale in ("sf0.01", "sf0.1"):
+        root = f"{data_dir}/{scale}"
+        bounds = [b for _, b in sorted(rows(table_jobs.population_split_points(spark, root)))]
+        keys = sorted(r["key"] for r in tables.population_rows(spark.read.parquet(f"{root}/population_lines.parquet")).collect())
+        assert len(bounds) == 4 and bounds == sorted(set(bounds))
+        for i, bound in enumerate(bounds, start=1):
+            share = sum(1 for k in keys if k < bound) / len(keys)
+            assert abs(share - i / 5) <= 0.05
