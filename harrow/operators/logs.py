@@ -57,10 +57,14 @@ def error_host_days(lines: DataFrame, line: str = "line", host: str = "host", le
 
 def error_windows(lines: DataFrame, minutes: int = 10, line: str = "line", host: str = "host",
                   levels=("ERROR", "FATAL")) -> DataFrame:
-    """(host, window_start, errors) over event-time windows aligned to whole ``minutes``."""
+    """(host, window_start, errors) over event-time windows aligned to whole ``minutes``.
+
+    A stamp whose date or time is not a real calendar instant has no event time and is
+    left out rather than counted in a NULL window.
+    """
     events = lines.select(host, stamp_time(F.col(line)).alias("event_time"), stamp_level(F.col(line)).alias("level"))
     return (
-        events.where(F.col("level").isin(*levels))
+        events.where(F.col("level").isin(*levels) & F.col("event_time").isNotNull())
         .groupBy(host, F.window("event_time", f"{minutes} minutes").alias("w"))
         .agg(F.count(F.lit(1)).alias("errors"))
         .select(host, F.col("w.start").cast("timestamp_ntz").alias("window_start"), "errors")

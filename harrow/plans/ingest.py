@@ -47,10 +47,14 @@ def load_quotes_table(spark: SparkSession, root: str, name: str = "harrow_price_
     return load_table(spark, ingest.valid_bars(lines), name, f"{base}/table", BAR_SCHEMA)
 
 
-def quote_drop_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Current bars upserted with the valid drop lines; written as the new price table, read back."""
+def quote_drop_merge(spark: SparkSession, root: str, name: str = "harrow_merged_prices") -> DataFrame:
+    """Current bars upserted with the valid drop lines, written back as a catalog price table.
+
+    The merged bars overwrite table ``name`` (created if absent); invalid drop lines go
+    to a quarantine folder. Returns the table.
+    """
     lines = _lines(spark, root)
     base = scratch(spark, "merged_prices")
     ingest.rejected_lines(lines).write.parquet(f"{base}/quarantine")
-    ingest.merge_drops(read_table(spark, root, "quotes"), lines).write.parquet(f"{base}/bars")
-    return spark.read.parquet(f"{base}/bars")
+    merged = ingest.merge_drops(read_table(spark, root, "quotes"), lines)
+    return load_table(spark, merged, name, f"{base}/bars", BAR_SCHEMA)
