@@ -9,6 +9,8 @@ tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -433,8 +435,10 @@ def dividend_day_closes(spark: SparkSession, root: str, symbol: str | None = Non
 
 def _payout_filter(spark: SparkSession, root: str, fpp: float = 0.01) -> bloom.BloomFilter:
     keys = read_table(spark, root, "payouts", ["symbol", "ex_date"])
-    n_keys = keys.distinct().count()
-    m, k = bloom.bloom_size(n_keys, fpp)
+    # The key count only sizes the filter: a HyperLogLog estimate (2% error, plus a 5%
+    # margin) needs no shuffle of the keys themselves.
+    estimate = keys.agg(F.approx_count_distinct(F.struct("symbol", "ex_date"), 0.02)).first()[0]
+    m, k = bloom.bloom_size(math.ceil(estimate * 1.05) + 1, fpp)
     built = bloom.bloom_build(keys, ["symbol", "ex_date"], m, k, types=["string", "date"])
     return bloom.bloom_save(built, scratch(spark, "dividend_filter"))
 
