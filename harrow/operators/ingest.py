@@ -44,7 +44,7 @@ def merge_drops(quotes: DataFrame, lines: DataFrame, line: str = "line", seq: st
     bar the greatest ``seq`` wins and replaces every column. Both sources are unioned
     with a rank (existing bars 0, drops 1 + seq) and resolved by one aggregate.
     """
-    bars = current_bars(quotes, cluster_by=None).select(*BAR_COLUMNS, F.lit(0).cast("bigint").alias("_rank"))
+    bars = current_bars(quotes).select(*BAR_COLUMNS, F.lit(0).cast("bigint").alias("_rank"))
     drops = valid_bars(lines, line, keep=(seq,)).select(*BAR_COLUMNS, (F.col(seq) + 1).cast("bigint").alias("_rank"))
     others = [c for c in BAR_COLUMNS if c not in ("symbol", "trade_date")]
     return (

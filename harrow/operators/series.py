@@ -3,11 +3,12 @@
 Raw price rows arrive as loads: a bar can be loaded late, restated by a later load
 whose unchanged cells are NULL, or repeated. ``current_bars`` resolves them to one
 row per (symbol, day): each measure takes its non-NULL value from the latest load
-(ties: the largest value). It pre-aggregates per (symbol, day, load time) before the
-first shuffle, so repeated loads collapse map-side, then clusters the resolved bars by
-symbol. Every window below partitions by symbol, so the whole chain after that runs
-without another exchange. A symbol holds at most one bar per trading day, so no
-window partition grows with the size of the data, only with the length of the calendar.
+(ties: the largest value). Two hash aggregates do it, each combined map-side before
+its shuffle: per (symbol, day, load time) to settle ties, then per (symbol, day). Both
+shuffle on keys that include the day, so a symbol restated many times is spread over
+many tasks. Windows then partition by symbol over the resolved bars; a symbol holds at
+most one bar per trading day, so no window partition grows with the size of the data,
+only with the length of the calendar. All windows of one job share that one exchange.
 """
 
 from __future__ import annotations
@@ -28,20 +29,16 @@ def current_bars(
     version: str = "loaded_at",
     measures: Sequence[str] = BAR_MEASURES,
     carry: Sequence[str] = ("exchange",),
-    cluster_by: str | None = "symbol",
 ) -> DataFrame:
     """One row per key; each measure is its non-NULL value from the latest version.
 
     Ties between rows of the same version go to the largest value. ``carry`` columns
-    come from the latest version. With ``cluster_by`` the result is hash-partitioned
-    by that column, ready for per-symbol windows; pass ``None`` when the next step
-    joins or aggregates on the full key instead.
+    come from the latest version. The result is hash-partitioned on the full key, so a
+    join on (symbol, day) needs no further exchange on this side.
     """
     key = list(key)
     cols = list(carry) + list(measures)
     per_version = quotes.groupBy(*key, version).agg(*[F.max(c).alias(c) for c in cols])
-    if cluster_by:
-        per_version = per_version.repartition(cluster_by)
     return per_version.groupBy(*key).agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(version))).alias(c) for c in cols]
     )

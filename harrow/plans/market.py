@@ -66,16 +66,15 @@ ordered AS (
 )"""
 
 
-def _bars(spark: SparkSession, root: str, cluster_by: str | None = "symbol") -> DataFrame:
-    return series.current_bars(read_table(spark, root, "quotes"), cluster_by=cluster_by)
+def _bars(spark: SparkSession, root: str) -> DataFrame:
+    return series.current_bars(read_table(spark, root, "quotes"))
 
 
-def _closes(spark: SparkSession, root: str, cluster_by: str | None = None) -> DataFrame:
+def _closes(spark: SparkSession, root: str) -> DataFrame:
     # A row without a close never sets the current close, so for a close-only series
     # it is dropped in the scan; other measures need every row (sparse restatements).
     quotes = read_table(spark, root, "quotes", ["symbol", "trade_date", "close", "loaded_at"])
-    bars = series.current_bars(quotes.where(F.col("close").isNotNull()), measures=("close",), carry=(),
-                               cluster_by=cluster_by)
+    bars = series.current_bars(quotes.where(F.col("close").isNotNull()), measures=("close",), carry=())
     return series.closing_prices(bars)
 
 
@@ -126,7 +125,7 @@ SELECT symbol, trade_date, average FROM s WHERE rn >= 50"""
 
 def moving_average_frame(spark: SparkSession, root: str, size: int = 50) -> DataFrame:
     """(symbol, trade_date, average) over ``size`` rows, computed without writing."""
-    return series.moving_average(_closes(spark, root, cluster_by="symbol"), size)
+    return series.moving_average(_closes(spark, root), size)
 
 
 def run_moving_average(spark: SparkSession, root: str, out: str, size: int = 50, mode: str = "overwrite") -> str:
@@ -183,7 +182,7 @@ FROM s JOIN a USING (symbol) WHERE rn >= anchor AND rn < anchor + 4"""
 
 
 def peak_close_window_frame(spark: SparkSession, root: str, size: int = 4) -> DataFrame:
-    return series.peak_window(_closes(spark, root, cluster_by="symbol"), size)
+    return series.peak_window(_closes(spark, root), size)
 
 
 def run_peak_close_window(spark: SparkSession, root: str, out: str, size: int = 4, mode: str = "overwrite") -> str:
@@ -205,7 +204,7 @@ WHERE high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS N
 
 def money_flow(spark: SparkSession, root: str) -> DataFrame:
     """Typical price times volume per current bar."""
-    return series.money_flow(_bars(spark, root, cluster_by=None))
+    return series.money_flow(_bars(spark, root))
 
 
 def money_flow_sql_limited(spark: SparkSession, root: str, n: int = 10000) -> DataFrame:
@@ -306,7 +305,7 @@ FROM bars WHERE close IS NOT NULL GROUP BY symbol"""
 
 def quote_series_nested(spark: SparkSession, root: str) -> DataFrame:
     """One row per symbol with its (trade_date, close) bars as a date-sorted array."""
-    return series.ordered_groups(_closes(spark, root, cluster_by="symbol"), "symbol", "trade_date", ("close",), "bars")
+    return series.ordered_groups(_closes(spark, root), "symbol", "trade_date", ("close",), "bars")
 
 
 def cluster_quote_series(spark: SparkSession, root: str) -> DataFrame:

@@ -30,14 +30,22 @@ def quotes(spark):
     return spark.createDataFrame(data, schema)
 
 
-def test_series_windows_shuffle_only_to_collapse_and_cluster(spark, quotes):
+def test_series_windows_shuffle_per_load_per_bar_then_per_symbol(spark, quotes):
     bars = series.current_bars(quotes)
     for df in (series.moving_average(series.closing_prices(bars)), series.on_balance_volume(bars),
                series.signal_panel(bars), series.peak_window(series.closing_prices(bars))):
-        ex = exchanges(plan_of(df))
-        assert len(ex) == 2, ex
-        assert ex[0].startswith("hashpartitioning(symbol") and ex[1].startswith("hashpartitioning(symbol")
-        assert "SinglePartition" not in plan_of(df)
+        plan = plan_of(df)
+        # The plan string lists the topmost exchange first; read them bottom-up. Loads
+        # collapse on (symbol, day, load time), bars on (symbol, day), and one exchange
+        # on symbol serves every window of the job.
+        ex = exchanges(plan)[::-1]
+        assert len(ex) == 3, ex
+        assert all(e.startswith("hashpartitioning(symbol") for e in ex)
+        assert "trade_date" in ex[0] and "loaded_at" in ex[0]
+        assert "trade_date" in ex[1] and "loaded_at" not in ex[1]
+        assert "trade_date" not in ex[2]
+        assert plan.count("partial_max") >= 1
+        assert "SinglePartition" not in plan
 
 
 def test_counts_combine_map_side(spark):
