@@ -71,9 +71,10 @@ def upsert_keyed(puts: DataFrame, path: str, key: str, version: str, columns: Se
 def scan_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """One row per row key with the newest value of each chosen column (NULL if never written).
 
-    Cells are clustered by row key once; both aggregates then run in that partitioning.
+    Both aggregates combine map-side before their shuffle, so a row key put many times
+    is reduced in every task before any of its cells move.
     """
-    cells = read_cells(spark, path).where(F.col("column").isin(*columns)).repartition("row_key")
+    cells = read_cells(spark, path).where(F.col("column").isin(*columns))
     per_version = cells.groupBy("row_key", "column", "version").agg(F.max("value").alias("value"))
     return per_version.groupBy("row_key").agg(
         *[F.max_by("value", F.when(F.col("column") == F.lit(c), F.col("version"))).alias(c) for c in columns]
