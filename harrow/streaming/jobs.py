@@ -166,20 +166,27 @@ PAYOUT_SCHEMA = "pay_id bigint, exchange string, symbol string, ex_date date, di
 
 
 def track_dividend_changes(spark: SparkSession, source: str, state: str, checkpoint: str,
-                           once: bool = True) -> StreamingQuery:
+                           once: bool = True, buckets: int = 64) -> StreamingQuery:
     """Report dividend changes of the symbols each batch touches.
 
-    Payout rows are logged per batch under ``state/payouts``. For every symbol in the
-    batch the change series is recomputed from all its logged rows (a restatement or
-    a late ex-date can change earlier reports) and written under ``state/changes``;
-    ``read_dividend_changes`` takes each symbol's series from the latest batch.
+    Payout rows are logged per batch under ``state/payouts``, partitioned by a hash
+    bucket of the symbol. For every symbol in the batch the change series is recomputed
+    from all its logged rows (a restatement or a late ex-date can change earlier
+    reports) and written under ``state/changes``; ``read_dividend_changes`` takes each
+    symbol's series from the latest batch. A batch reads only the log buckets of the
+    symbols it touched: the bucket list (at most ``buckets`` numbers) is the only thing
+    brought to the driver.
     """
+    bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{state}/payouts/batch={batch_id}")
-        logged = read_batches(spark, f"{state}/payouts").where(F.col("batch") <= batch_id)
-        touched = df.select("symbol").distinct()
-        history = logged.join(touched, "symbol", "left_semi")
+        df = df.withColumn("bucket", bucket)
+        df.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/payouts/batch={batch_id}")
+        touched_buckets = [r[0] for r in df.select("bucket").distinct().collect()]
+        logged = read_batches(spark, f"{state}/payouts").where(
+            F.col("bucket").isin(*touched_buckets) & (F.col("batch") <= batch_id)
+        )
+        history = logged.join(df.select("symbol").distinct(), "symbol", "left_semi")
         changes = series.dividend_changes(series.latest_dividends(history))
         changes.write.mode("overwrite").parquet(f"{state}/changes/batch={batch_id}")
 
