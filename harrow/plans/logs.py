@@ -46,7 +46,7 @@ def log_search_frame(spark: SparkSession, root: str, needle: str = "disk") -> Da
 
 
 def run_log_search(spark: SparkSession, root: str, out: str, needle: str = "disk", codec: str = "snappy",
-                   mode: str = "overwrite") -> str:
+                   mode: str = "errorifexists") -> str:
     """Standalone job: matches sorted by day then level, written compressed to ``out``.
 
     Shuffle blocks are compressed by Spark's default ``spark.shuffle.compress``; the

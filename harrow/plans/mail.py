@@ -72,7 +72,7 @@ def tf_idf_from_corpus(spark: SparkSession, path: str) -> DataFrame:
     return terms.tf_idf(records, documents=corpus.corpus_count(spark, path).scalar())
 
 
-def run_tf_idf(spark: SparkSession, root: str, out: str, mode: str = "overwrite") -> DataFrame:
+def run_tf_idf(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> DataFrame:
     """Standalone job: pack the files, score every term, write the scores.
 
     Scores are computed once and stored as doubles in ``out/table``; the text output

@@ -128,7 +128,7 @@ def moving_average_frame(spark: SparkSession, root: str, size: int = 50) -> Data
     return series.moving_average(_closes(spark, root), size)
 
 
-def run_moving_average(spark: SparkSession, root: str, out: str, size: int = 50, mode: str = "overwrite") -> str:
+def run_moving_average(spark: SparkSession, root: str, out: str, size: int = 50, mode: str = "errorifexists") -> str:
     """Standalone job: write ``symbol TAB date TAB average`` lines to ``out``."""
     sinks.write_delimited(moving_average_frame(spark, root, size), out, "\t", mode)
     return out
@@ -158,7 +158,7 @@ def on_balance_volume_frame(spark: SparkSession, root: str, symbol: str | None =
 
 
 def run_on_balance_volume(spark: SparkSession, root: str, out: str, symbol: str | None = None,
-                          mode: str = "overwrite") -> str:
+                          mode: str = "errorifexists") -> str:
     """Standalone job: write ``symbol TAB date TAB obv`` lines to ``out``."""
     sinks.write_delimited(on_balance_volume_frame(spark, root, symbol), out, "\t", mode)
     return out
@@ -185,7 +185,7 @@ def peak_close_window_frame(spark: SparkSession, root: str, size: int = 4) -> Da
     return series.peak_window(_closes(spark, root), size)
 
 
-def run_peak_close_window(spark: SparkSession, root: str, out: str, size: int = 4, mode: str = "overwrite") -> str:
+def run_peak_close_window(spark: SparkSession, root: str, out: str, size: int = 4, mode: str = "errorifexists") -> str:
     """Standalone job: write ``symbol TAB position TAB date TAB close`` lines to ``out``."""
     sinks.write_delimited(peak_close_window_frame(spark, root, size), out, "\t", mode)
     return out
@@ -363,7 +363,7 @@ def dividend_changes_frame(spark: SparkSession, root: str) -> DataFrame:
     return _changes(spark, root)
 
 
-def run_dividend_changes(spark: SparkSession, root: str, out: str, mode: str = "overwrite") -> str:
+def run_dividend_changes(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> str:
     """Standalone job: write ``symbol TAB ex_date TAB change`` lines to ``out``, replacing old output."""
     sinks.write_delimited(_changes(spark, root), out, "\t", mode)
     return out

@@ -3,7 +3,8 @@
     python -m harrow.plans.run <job> <tables_dir> <output> [--mode overwrite]
 
 ``tables_dir`` holds the input tables (``<name>.parquet``); ``output`` is the folder the
-job writes. The session comes from the launcher (``spark-submit`` settings or defaults).
+job writes. An existing output is refused unless ``--mode overwrite`` asks to replace
+it. The session comes from the launcher (``spark-submit`` settings or defaults).
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("output")
-    parser.add_argument("--mode", default="overwrite", help="save mode for the output (default: overwrite)")
+    parser.add_argument("--mode", default="errorifexists",
+                        help="save mode for the output: errorifexists (default), overwrite, ignore")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"harrow-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables_dir, args.output, mode=args.mode)

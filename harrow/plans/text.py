@@ -47,7 +47,7 @@ def word_count_frame(spark: SparkSession, root: str) -> DataFrame:
     return text.word_count(_lines(spark, root), "collapse")
 
 
-def run_word_count(spark: SparkSession, root: str, out: str, mode: str = "overwrite") -> str:
+def run_word_count(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> str:
     """Standalone job: write ``word TAB count`` lines to ``out``, replacing old output."""
     sinks.write_delimited(word_count_frame(spark, root), out, "\t", mode)
     return out
@@ -94,7 +94,7 @@ def grep_token_count_frame(spark: SparkSession, root: str, needle: str = "ka") -
 def grep_token_count(spark: SparkSession, root: str, needle: str = "ka") -> DataFrame:
     """(word, n) of tokens containing ``needle``; written as ``word TAB count`` text and read back."""
     out = scratch(spark, "grep_token_count")
-    sinks.write_delimited(grep_token_count_frame(spark, root, needle), out, "\t", "overwrite")
+    sinks.write_delimited(grep_token_count_frame(spark, root, needle), out, "\t")
     return _read_counts(spark, out)
 
 
@@ -109,7 +109,7 @@ def inverted_index_frame(spark: SparkSession, root: str) -> DataFrame:
     return text.inverted_index(read_table(spark, root, "page_terms", ["record"]))
 
 
-def run_inverted_index(spark: SparkSession, root: str, out: str, mode: str = "overwrite") -> str:
+def run_inverted_index(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> str:
     """Standalone job: write ``term TAB url,url,...`` lines to ``out``."""
     index = inverted_index_frame(spark, root)
     sinks.write_delimited(index.select("term", F.array_join("urls", ",").alias("urls")), out, "\t", mode)

@@ -28,7 +28,8 @@ def pack_corpus(files: DataFrame, path: str, level: int = 5, mode: str = "errori
         "compression", "deflate"
     ).save(path)
     count = int(obs.get["records"])
-    spark.createDataFrame([(count,)], "documents bigint").coalesce(1).write.mode("overwrite").json(f"{path}/_record_count")
+    sidecar_mode = "overwrite" if mode == "overwrite" else "errorifexists"
+    spark.createDataFrame([(count,)], "documents bigint").coalesce(1).write.mode(sidecar_mode).json(f"{path}/_record_count")
     return count
 
 

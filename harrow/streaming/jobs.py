@@ -5,9 +5,10 @@ left off. Output is exactly-once by construction:
 
 - append-only results go to the Parquet file sink, whose commit log skips a batch
   that was already written;
-- other results are written by ``foreachBatch`` into ``<table>/batch=<id>`` with
-  overwrite mode, so a batch that runs again after a failure replaces its own output
-  instead of adding to it.
+- other results are written by ``foreachBatch`` into a new folder
+  ``<table>/batch=<id>/attempt=<unique>``; a batch that runs again after a failure
+  writes the same rows into another attempt, and readers keep one attempt per batch.
+  Nothing is ever deleted or overwritten, and a write is only visible once committed.
 
 Running counts use Spark's state store in update mode: each batch writes only the
 keys it changed, with their new totals, and readers take each key's row from the
@@ -17,6 +18,8 @@ as late; state therefore grows with the number of distinct keys.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,18 +47,29 @@ def _start(stream: DataFrame, checkpoint: str, once: bool, **sink) -> StreamingQ
     return writer.format("parquet").option("compression", sink.get("codec", "snappy")).start(sink["path"])
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing batch ``batch_id`` under ``path``."""
+    return f"{path}/batch={batch_id}/attempt=a{uuid.uuid4().hex[:16]}"
+
+
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch to ``path/batch=<id>``, replacing a rerun's output."""
+    """``foreachBatch`` function writing each batch to its own new attempt folder."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
+        df.write.format(fmt).save(batch_path(path, batch_id))
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by ``batch_writer``, with their ``batch`` number."""
-    return spark.read.parquet(path)
+    """All rows written per batch, with their ``batch`` number, one attempt per batch.
+
+    Attempts of one batch hold the same rows (a batch reruns on the same input and
+    state), so the first attempt in name order stands for the batch.
+    """
+    rows = spark.read.parquet(path)
+    kept = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(kept, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -76,8 +90,8 @@ def ingest_price_drops(spark: SparkSession, source: str, table: str, quarantine:
 
     def apply(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        ingest.valid_bars(df).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-        ingest.rejected_lines(df).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        ingest.valid_bars(df).write.parquet(batch_path(table, batch_id))
+        ingest.rejected_lines(df).write.parquet(batch_path(quarantine, batch_id))
         df.unpersist()
 
     return _start(file_stream(spark, source, LINE_SCHEMA), checkpoint, once, batch=apply)
@@ -134,7 +148,7 @@ def count_mail_terms(spark: SparkSession, source: str, table: str, checkpoint: s
     """
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        terms.term_counts(df).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        terms.term_counts(df).write.parquet(batch_path(table, batch_id))
 
     return _start(file_stream(spark, source, MAIL_SCHEMA), checkpoint, once, batch=apply)
 
@@ -181,14 +195,14 @@ def track_dividend_changes(spark: SparkSession, source: str, state: str, checkpo
 
     def apply(df: DataFrame, batch_id: int) -> None:
         df = df.withColumn("bucket", bucket)
-        df.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/payouts/batch={batch_id}")
+        df.write.partitionBy("bucket").parquet(batch_path(f"{state}/payouts", batch_id))
         touched_buckets = [r[0] for r in df.select("bucket").distinct().collect()]
         logged = read_batches(spark, f"{state}/payouts").where(
             F.col("bucket").isin(*touched_buckets) & (F.col("batch") <= batch_id)
         )
         history = logged.join(df.select("symbol").distinct(), "symbol", "left_semi")
         changes = series.dividend_changes(series.latest_dividends(history))
-        changes.write.mode("overwrite").parquet(f"{state}/changes/batch={batch_id}")
+        changes.write.parquet(batch_path(f"{state}/changes", batch_id))
 
     return _start(file_stream(spark, source, PAYOUT_SCHEMA), checkpoint, once, batch=apply)
 

@@ -52,3 +52,15 @@ def test_dividend_changes_stream_handles_restatement(spark, tmp_out):
     jobs.track_dividend_changes(spark, src, state, ckpt).awaitTermination()
     got = [(s, e, round(c, 9)) for s, e, c in rows(jobs.read_dividend_changes(spark, state))]
     assert got == [("S", d, 0.5), ("S", d + dt.timedelta(days=90), 0.25)]
+
+
+def test_rerun_batch_attempts_count_once(spark, tmp_out):
+    out = f"{tmp_out}/counts"
+    write = jobs.batch_writer(out)
+    batch0 = spark.createDataFrame([("a", 2), ("b", 1)], "word string, n bigint")
+    batch1 = spark.createDataFrame([("a", 5)], "word string, n bigint")
+    write(batch0, 0)
+    write(batch1, 1)
+    write(batch1, 1)  # the same batch written again, as after a restart
+    assert rows(jobs.read_latest(spark, out, ["word"], ["n"])) == [("a", 5), ("b", 1)]
+    assert jobs.read_batches(spark, out).count() == 3
