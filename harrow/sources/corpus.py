@@ -21,12 +21,20 @@ def pack_corpus(files: DataFrame, path: str, level: int = 5, mode: str = "errori
                 name: str = "filename", contents: str = "contents") -> int:
     """Write ``(filename, contents)`` records as deflate Avro; return the record count."""
     spark = files.sparkSession
-    spark.conf.set("spark.sql.avro.deflate.level", str(level))
+    level_key = "spark.sql.avro.deflate.level"
+    before = spark.conf.get(level_key, None)
+    spark.conf.set(level_key, str(level))
     obs = Observation("packed")
     records = files.select(F.col(name).alias("filename"), F.col(contents).cast("binary").alias("contents"))
-    records.observe(obs, F.count(F.lit(1)).alias("records")).write.mode(mode).format(AVRO).option(
-        "compression", "deflate"
-    ).save(path)
+    try:
+        records.observe(obs, F.count(F.lit(1)).alias("records")).write.mode(mode).format(AVRO).option(
+            "compression", "deflate"
+        ).save(path)
+    finally:
+        if before is None:
+            spark.conf.unset(level_key)
+        else:
+            spark.conf.set(level_key, before)
     count = int(obs.get["records"])
     sidecar_mode = "overwrite" if mode == "overwrite" else "errorifexists"
     spark.createDataFrame([(count,)], "documents bigint").coalesce(1).write.mode(sidecar_mode).json(f"{path}/_record_count")

@@ -18,6 +18,7 @@ from harrow.sources.exchange import read_sequence_file, write_sequence_file
 from harrow.sources.files import read_small_files, small_file_splits
 from tests.conftest import rows
 
+# Made-up CSV price lines for the tests, including broken ones.
 LINES = [
     "exchange,symbol,date,open,high,low,close,volume,adj_close",
     "EXA,ABCD,2024-10-01,1.10,1.20,1.00,1.15,1000,1.1",

@@ -80,6 +80,7 @@ def test_money_flow_example(spark):
 
 def test_current_bars_sparse_restatement_and_ties(spark):
     t1, t2 = dt.datetime(2020, 1, 2, 1), dt.datetime(2020, 1, 3, 1)
+    # Made-up loads of two bars for the test: a sparse restatement, a repeat and a tie.
     data = [
         ("X", "S", D0, 1.0, 5.0, 1.0, 4.0, 10, 4.0, t1),
         ("X", "S", D0, None, None, None, 6.0, None, None, t2),

@@ -28,6 +28,7 @@ def test_word_count_stream_survives_restart(spark, tmp_out):
 
 def test_error_windows_count_late_lines(spark, tmp_out):
     src, ckpt, out = f"{tmp_out}/src", f"{tmp_out}/ckpt", f"{tmp_out}/out"
+    # Made-up log lines for the test; the second file holds a late line.
     first = [(1, "h1", "f", "2024-10-01 10:05:00,000 ERROR a: b"), (2, "h1", "f", "2024-10-01 10:19:59,999 FATAL a: b")]
     late = [(3, "h1", "f", "2024-10-01 10:01:00,000 ERROR a: b"), (4, "h2", "f", "2024-10-01 10:10:00,000 INFO a: b")]
     _append(spark, first, jobs.LOG_SCHEMA, src)
@@ -44,6 +45,7 @@ def test_dividend_changes_stream_handles_restatement(spark, tmp_out):
     src, ckpt, state = f"{tmp_out}/src", f"{tmp_out}/ckpt", f"{tmp_out}/state"
     d = dt.date(2020, 1, 1)
     t = dt.datetime(2020, 1, 1)
+    # Made-up payouts for the test.
     rows1 = [(1, "X", "S", d, 0.5, t), (2, "X", "S", d + dt.timedelta(days=90), 0.5, t)]
     rows2 = [(3, "X", "S", d + dt.timedelta(days=90), 0.75, t)]  # restates the second dividend
     _append(spark, rows1, jobs.PAYOUT_SCHEMA, src)

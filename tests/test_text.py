@@ -97,6 +97,7 @@ def test_inverted_index_keeps_repeats(spark):
 
 
 def test_log_search_line_twice_and_short_lines(spark):
+    # Made-up log lines for the test.
     data = [(1, "2020-01-01 00:00:00,000 WARN disk disks"), (2, "disk"), (3, "no match"), (4, "a b")]
     df = spark.createDataFrame(data, "log_id bigint, line string")
     got = rows(logs.log_search(df, "disk"))
@@ -105,6 +106,7 @@ def test_log_search_line_twice_and_short_lines(spark):
 
 
 def test_level_counts_only_stamped_lines(spark):
+    # Made-up log lines for the test, one with a wrongly cased level.
     data = [
         (1, "h", "2020-01-01 00:00:00,000 INFO x: y"),
         (2, "h", "2020-01-01 00:00:01,000 ERROR x: y"),
