@@ -30,7 +30,14 @@ def stamp_level(line="line") -> Column:
 
 
 def stamp_time(line="line") -> Column:
-    """Event time of a stamped line to the second, as timestamp_ntz; NULL for other lines."""
-    text = F.concat_ws(" ", F.regexp_extract(_col(line), STAMP_PATTERN, 1),
-                       F.regexp_extract(_col(line), STAMP_PATTERN, 2).substr(1, 8))
-    return F.when(is_stamped(line), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    """Event time of a stamped line to the second, as wall-clock timestamp_ntz.
+
+    Built from the stamp's own fields, so no session time zone is involved (a stamp in
+    a daylight-saving gap keeps its wall-clock time); NULL for other lines and for
+    stamps that are not a real calendar date and time.
+    """
+    day = F.regexp_extract(_col(line), STAMP_PATTERN, 1)
+    clock = F.regexp_extract(_col(line), STAMP_PATTERN, 2)
+    fields = [day.substr(1, 4), day.substr(6, 2), day.substr(9, 2), clock.substr(1, 2), clock.substr(4, 2), clock.substr(7, 2)]
+    y, mo, d, h, mi, sec = (f.cast("int") for f in fields)
+    return F.when(is_stamped(line), F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from harrow.session import path_exists
 
-CELL_SCHEMA = "row_key string, column string, version timestamp, value double"
+CELL_SCHEMA = "row_key string, column string, version timestamp_ntz, value double"
 
 
 def put_cells(puts: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
@@ -29,7 +29,7 @@ def put_cells(puts: DataFrame, key: str, version: str, columns: Sequence[str]) -
         F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
     )
     return (
-        puts.select(F.col(key).alias("row_key"), F.col(version).cast("timestamp").alias("version"), stacked.alias("_c"))
+        puts.select(F.col(key).alias("row_key"), F.col(version).cast("timestamp_ntz").alias("version"), stacked.alias("_c"))
         .select("row_key", "_c.column", "version", "_c.value")
         .where(F.col("value").isNotNull())
     )

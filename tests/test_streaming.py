@@ -66,3 +66,15 @@ def test_rerun_batch_attempts_count_once(spark, tmp_out):
     write(batch1, 1)  # the same batch written again, as after a restart
     assert rows(jobs.read_latest(spark, out, ["word"], ["n"])) == [("a", 5), ("b", 1)]
     assert jobs.read_batches(spark, out).count() == 3
+
+
+def test_event_time_keeps_wall_clock_in_any_session_zone(spark):
+    # Made-up log lines for the test; 02:30 on 2024-03-10 does not exist in New York time.
+    data = [(1, "h", "f", "2024-03-10 02:30:00,000 ERROR a: b"), (2, "h", "f", "2024-02-30 01:00:00,000 ERROR a: b")]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows(logs.error_windows(spark.createDataFrame(data, jobs.LOG_SCHEMA)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("h", dt.datetime(2024, 3, 10, 2, 30), 1)]
