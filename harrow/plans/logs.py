@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harrow.operators import logs
 from harrow.session import scratch
@@ -82,3 +83,32 @@ FROM e GROUP BY ALL"""
 def log_error_windows(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
     """(host, window_start, errors): ERROR and FATAL lines per host in aligned event-time windows."""
     return logs.error_windows(read_table(spark, root, "daemon_logs", ["host", "line"]), minutes)
+
+
+LOG_LATE_LINES_SQL = """
+WITH s AS (
+  SELECT host, TRY_CAST(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})$', 1) AS DATE) AS file_day,
+         TRY_CAST(regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) (INFO|WARN|ERROR|DEBUG|FATAL)( |$)', 1) AS DATE) AS day
+  FROM daemon_logs
+  WHERE regexp_matches(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) (INFO|WARN|ERROR|DEBUG|FATAL)( |$)')
+    AND regexp_matches(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+)
+SELECT host, file_day, count(*) AS late_lines, max(file_day - day) AS max_days_late
+FROM s WHERE file_day > day GROUP BY host, file_day"""
+
+
+def log_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(host, file_day, late_lines, max_days_late): stamped lines filed under a later day.
+
+    A daemon file is named for the day it covers (``....log.yyyy-MM-dd``); a stamped line
+    in a file dated after its own stamp arrived late, which delays daily reports.
+    """
+    lines = read_table(spark, root, "daemon_logs", ["host", "file_name", "line"])
+    file_day = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1), "yyyy-MM-dd")
+    stamped = logs.stamped(lines.withColumn("file_day", file_day), keep=("host", "file_day"))
+    day = F.try_to_date("day", "yyyy-MM-dd")
+    return (
+        stamped.where(F.col("file_day") > day)
+        .groupBy("host", "file_day")
+        .agg(F.count(F.lit(1)).alias("late_lines"), F.max(F.datediff("file_day", day)).alias("max_days_late"))
+    )

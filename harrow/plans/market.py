@@ -478,3 +478,25 @@ def dividend_day_closes_bloom(spark: SparkSession, root: str, fpp: float = 0.01)
     misses = bloom.bloom_false_positives(closes, payouts, keys, ["symbol", "ex_date"], f, types=types)
     misses.agg(F.count(F.lit(1)).alias("false_positives")).write.json(f"{out}/_report")
     return spark.read.parquet(out)
+
+
+QUOTE_LOAD_DELAYS_SQL = """
+SELECT symbol, count(*) AS loads,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - trade_date > 1) AS late_loads,
+       max(CAST(loaded_at AS DATE) - trade_date) AS max_delay_days
+FROM quotes GROUP BY symbol"""
+
+
+def quote_load_delays(spark: SparkSession, root: str, grace_days: int = 1) -> DataFrame:
+    """(symbol, loads, late_loads, max_delay_days): how late each symbol's bars were loaded.
+
+    The delay of a load is the number of calendar days from the trading day to the day
+    of its load time; a load more than ``grace_days`` after the trading day is late.
+    """
+    quotes = read_table(spark, root, "quotes", ["symbol", "trade_date", "loaded_at"])
+    delay = F.datediff(F.to_date("loaded_at"), F.col("trade_date"))
+    return quotes.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.count(F.when(delay > grace_days, F.lit(1))).alias("late_loads"),
+        F.max(delay).alias("max_delay_days"),
+    )
