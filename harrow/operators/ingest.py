@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harrow.functions.csvline import BAR_SCHEMA, first_field, parse_price_lines
 from harrow.functions.text import strip_cr
-from harrow.operators.series import BAR_MEASURES, current_bars
+from harrow.operators.series import current_bars
 
 BAR_COLUMNS = [c.split()[0] for c in BAR_SCHEMA.split(", ")]
 
@@ -54,5 +54,3 @@ def merge_drops(quotes: DataFrame, lines: DataFrame, line: str = "line", seq: st
         .select(*BAR_COLUMNS)
     )
 
-
-__all__ = ["BAR_MEASURES", "drop_header_rows", "valid_bars", "rejected_lines", "load_counts", "merge_drops"]

@@ -20,6 +20,7 @@ clean AS (SELECT line_id, file_name, regexp_replace(line, '\\r$', '') AS line FR
 words AS (SELECT line_id, file_name, unnest(string_split(line, ' ')) AS word FROM clean)
 """
 
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "prose_lines", ["line_id", "file_name", "line"])
 
@@ -120,8 +121,3 @@ def inverted_index(spark: SparkSession, root: str) -> DataFrame:
     """(term, urls): posting list of every term occurrence."""
     return inverted_index_frame(spark, root)
 
-
-__all__ = [
-    "tokenize_collapse", "tokenize_escaped", "tokenize_plain", "word_count", "top_words",
-    "word_count_per_file", "grep_token_count", "inverted_index", "run_word_count", "run_inverted_index",
-]
