@@ -78,9 +78,9 @@ def bloom_merge(a: BloomFilter, b: BloomFilter) -> BloomFilter:
 
 
 def bloom_save(bloom: BloomFilter, path: str, mode: str = "errorifexists") -> BloomFilter:
-    """Write the filter with its parameters and return it read back from ``path``."""
+    """Write the filter with its parameters and return it as stored at ``path``."""
     bloom.words.select("word", "bits", F.lit(bloom.m).alias("m"), F.lit(bloom.k).alias("k")).write.mode(mode).parquet(path)
-    return bloom_load(bloom.words.sparkSession, path)
+    return BloomFilter(bloom.words.sparkSession.read.parquet(path).select("word", "bits"), bloom.m, bloom.k)
 
 
 def bloom_load(spark, path: str) -> BloomFilter:
