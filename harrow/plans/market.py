@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.functions.market import first_letter_shard, register_moneyflow, key_date, key_symbol, row_key
+from harrow.functions.market import first_letter_shard, key_date, key_symbol, register_moneyflow, row_key
 from harrow.operators import bloom, joins, layout, series
 from harrow.session import scratch
 from harrow.sources import keyed, sinks
