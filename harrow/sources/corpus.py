@@ -41,10 +41,30 @@ def pack_corpus(files: DataFrame, path: str, level: int = 5, mode: str = "errori
     return count
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the zero-length files directly inside ``folder`` (hidden names skipped).
+
+    File scans skip zero-length files, so these are listed from the folder's metadata,
+    the same listing a file scan makes, and carried as names only.
+    """
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [
+        st.getPath().toString()
+        for st in fs.listStatus(root)
+        if st.isFile() and st.getLen() == 0 and not st.getPath().getName().startswith(("_", "."))
+    ]
+
+
 def pack_files(spark: SparkSession, folder: str, path: str, level: int = 5, mode: str = "errorifexists") -> int:
-    """Pack the files directly inside ``folder`` (not sub-folders) into a corpus at ``path``."""
+    """Pack every file directly inside ``folder`` (not sub-folders), empty ones included, into a corpus."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
-    return pack_corpus(files.select(F.col("path").alias("filename"), F.col("content").alias("contents")), path, level, mode)
+    records = files.select(F.col("path").alias("filename"), F.col("content").alias("contents"))
+    empty = empty_files(spark, folder)
+    if empty:
+        records = records.unionByName(spark.createDataFrame([(p, b"") for p in empty], "filename string, contents binary"))
+    return pack_corpus(records, path, level, mode)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
