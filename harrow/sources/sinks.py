@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 def delimited_line(cols: Sequence[str | Column], sep: str = "\t") -> Column:
     """One text line of the columns joined by ``sep``; NULL renders as an empty field."""
-    return F.concat_ws(sep, *[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
+    fields = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
+    return F.concat_ws(sep, *[F.coalesce(f, F.lit("")) for f in fields])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists",

@@ -76,3 +76,10 @@ def test_load_table_replaces_content(spark, tmp_out):
     catalog.load_table(spark, first, name, f"{tmp_out}/table", "id bigint, v string")
     table = catalog.load_table(spark, second, name, f"{tmp_out}/table", "id bigint, v string")
     assert rows(table) == [(2, "b"), (3, "c")]
+
+
+def test_delimited_line_keeps_null_fields_in_place(spark):
+    from harrow.sources.sinks import delimited_line
+
+    df = spark.createDataFrame([(None, 1.5), ("HR", None)], "department string, total double")
+    assert sorted(r[0] for r in df.select(delimited_line(df.columns)).collect()) == ["\t1.5", "HR\t"]
