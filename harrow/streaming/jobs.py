@@ -39,12 +39,21 @@ def file_stream(spark: SparkSession, folder: str, schema: str, max_files: int |
     return reader.parquet(folder)
 
 
-def _start(stream: DataFrame, checkpoint: str, once: bool, **sink) -> StreamingQuery:
+def _start(stream: DataFrame, checkpoint: str, once: bool, state_partitions: int | None = None, **sink) -> StreamingQuery:
+    """Start ``stream`` with its checkpoint; ``state_partitions`` sets how many state-store
+    partitions a new aggregating query gets (kept in its checkpoint for later restarts)."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    if "batch" in sink:
-        return writer.foreachBatch(sink["batch"]).outputMode(sink.get("mode", "append")).start()
-    return writer.format("parquet").option("compression", sink.get("codec", "snappy")).start(sink["path"])
+    spark = stream.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        if "batch" in sink:
+            return writer.foreachBatch(sink["batch"]).outputMode(sink.get("mode", "append")).start()
+        return writer.format("parquet").option("compression", sink.get("codec", "snappy")).start(sink["path"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -114,17 +123,18 @@ def search_logs(spark: SparkSession, source: str, out: str, checkpoint: str, nee
     return _start(found, checkpoint, once, path=out, codec="snappy")
 
 
-def count_log_levels(spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def count_log_levels(spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Running (day, level, n); each batch writes the keys it changed."""
     counts = logs.level_counts(file_stream(spark, source, LOG_SCHEMA))
-    return _start(counts, checkpoint, once, batch=batch_writer(table), mode="update")
+    return _start(counts, checkpoint, once, state_partitions, batch=batch_writer(table), mode="update")
 
 
 def count_error_windows(spark: SparkSession, source: str, table: str, checkpoint: str, minutes: int = 10,
-                        once: bool = True) -> StreamingQuery:
+                        once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Running (host, window_start, errors) over event-time windows; late lines still count."""
     counts = logs.error_windows(file_stream(spark, source, LOG_SCHEMA), minutes)
-    return _start(counts, checkpoint, once, batch=batch_writer(table), mode="update")
+    return _start(counts, checkpoint, once, state_partitions, batch=batch_writer(table), mode="update")
 
 
 # ---------------------------------------------------------------------------------
@@ -134,10 +144,11 @@ PROSE_SCHEMA = "line_id bigint, file_name string, line string"
 MAIL_SCHEMA = "file_id bigint, filename string, contents binary"
 
 
-def count_words(spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def count_words(spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Running (word, n) over arriving text lines."""
     counts = text.word_count(file_stream(spark, source, PROSE_SCHEMA), "collapse")
-    return _start(counts, checkpoint, once, batch=batch_writer(table), mode="update")
+    return _start(counts, checkpoint, once, state_partitions, batch=batch_writer(table), mode="update")
 
 
 def count_mail_terms(spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
