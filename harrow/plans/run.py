@@ -37,9 +37,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--mode", default="errorifexists",
                         help="save mode for the output: errorifexists (default), overwrite, ignore")
+    parser.add_argument("--symbol", help="on_balance_volume only: keep this symbol (exact match)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"harrow-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables_dir, args.output, mode=args.mode)
+    options = {"symbol": args.symbol} if args.symbol is not None and args.job == "on_balance_volume" else {}
+    result = JOBS[args.job](spark, args.tables_dir, args.output, mode=args.mode, **options)
     if isinstance(result, dict):
         print(json.dumps(result))
 
