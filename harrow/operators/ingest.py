@@ -27,6 +27,28 @@ def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return parse_price_lines(lines, line).where(F.col("kind") == "invalid").select(*lines.columns, "reason")
 
 
+STORED_LINE_SCHEMA = (
+    "line_id bigint, file_name string, line string, reason string, " + BAR_SCHEMA + ", kind string"
+)
+
+
+def store_checked_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the lines once and store valid and invalid ones under ``path/kind=<kind>``.
+
+    Header and blank lines are dropped. The ``kind=invalid`` folder is the quarantine.
+    Returns (valid lines with their typed bar columns and ``line_id``, rejected lines
+    with their reason), both read back from the stored folders.
+    """
+    spark = lines.sparkSession
+    cols = [c.split()[0] for c in STORED_LINE_SCHEMA.split(", ")]
+    parsed = parse_price_lines(lines).where(F.col("kind").isin("valid", "invalid"))
+    parsed.select(*cols).write.partitionBy("kind").parquet(path)
+    stored = spark.read.schema(STORED_LINE_SCHEMA).parquet(path)
+    valid = stored.where(F.col("kind") == "valid").select("line_id", *BAR_COLUMNS)
+    rejected = stored.where(F.col("kind") == "invalid").select("line_id", "file_name", "line", "reason")
+    return valid, rejected
+
+
 def load_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row counting lines read, header, blank, valid and invalid lines."""
     kinds = parse_price_lines(lines, line).select("kind")
@@ -38,14 +60,19 @@ def load_counts(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def merge_drops(quotes: DataFrame, lines: DataFrame, line: str = "line", seq: str = "line_id") -> DataFrame:
-    """Current bars updated by valid drop lines, one row per (symbol, trade_date) in either.
+    """Current bars updated by valid drop lines, one row per (symbol, trade_date) in either."""
+    return merge_valid_drops(quotes, valid_bars(lines, line, keep=(seq,)), seq)
+
+
+def merge_valid_drops(quotes: DataFrame, drops: DataFrame, seq: str = "line_id") -> DataFrame:
+    """Current bars updated by already validated drop rows (bar columns plus ``seq``).
 
-    Drop lines count as loaded after every existing row; among drop lines for the same
+    Drop rows count as loaded after every existing row; among drop rows for the same
     bar the greatest ``seq`` wins and replaces every column. Both sources are unioned
     with a rank (existing bars 0, drops 1 + seq) and resolved by one aggregate.
     """
     bars = current_bars(quotes).select(*BAR_COLUMNS, F.lit(0).cast("bigint").alias("_rank"))
-    drops = valid_bars(lines, line, keep=(seq,)).select(*BAR_COLUMNS, (F.col(seq) + 1).cast("bigint").alias("_rank"))
+    drops = drops.select(*BAR_COLUMNS, (F.col(seq) + 1).cast("bigint").alias("_rank"))
     others = [c for c in BAR_COLUMNS if c not in ("symbol", "trade_date")]
     return (
         bars.unionByName(drops)

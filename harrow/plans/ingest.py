@@ -30,31 +30,29 @@ def quote_load_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected lines with a reason, written to a quarantine folder and read back."""
-    out = scratch(spark, "quote_quarantine")
-    ingest.rejected_lines(_lines(spark, root)).write.parquet(out)
-    return spark.read.parquet(out)
+    """Rejected lines with a reason, from the quarantine folder the parse writes."""
+    _, rejected = ingest.store_checked_lines(_lines(spark, root), f"{scratch(spark, 'quote_lines')}/lines")
+    return rejected
 
 
 def load_quotes_table(spark: SparkSession, root: str, name: str = "harrow_price_table") -> DataFrame:
     """Create the price table if absent and overwrite it with the valid typed drop lines.
 
-    Invalid lines go to a quarantine folder beside the table's data.
+    Lines are parsed once: valid and invalid ones are stored by kind, the invalid folder
+    being the quarantine, and the table is loaded from the valid folder.
     """
-    lines = _lines(spark, root)
     base = scratch(spark, "price_table")
-    ingest.rejected_lines(lines).write.parquet(f"{base}/quarantine")
-    return load_table(spark, ingest.valid_bars(lines), name, f"{base}/table", BAR_SCHEMA)
+    valid, _ = ingest.store_checked_lines(_lines(spark, root), f"{base}/lines")
+    return load_table(spark, valid.drop("line_id"), name, f"{base}/table", BAR_SCHEMA)
 
 
 def quote_drop_merge(spark: SparkSession, root: str, name: str = "harrow_merged_prices") -> DataFrame:
     """Current bars upserted with the valid drop lines, written back as a catalog price table.
 
-    The merged bars overwrite table ``name`` (created if absent); invalid drop lines go
-    to a quarantine folder. Returns the table.
+    The merged bars overwrite table ``name`` (created if absent); invalid drop lines stay
+    in the quarantine folder written by the single parse. Returns the table.
     """
-    lines = _lines(spark, root)
     base = scratch(spark, "merged_prices")
-    ingest.rejected_lines(lines).write.parquet(f"{base}/quarantine")
-    merged = ingest.merge_drops(read_table(spark, root, "quotes"), lines)
+    valid, _ = ingest.store_checked_lines(_lines(spark, root), f"{base}/lines")
+    merged = ingest.merge_valid_drops(read_table(spark, root, "quotes"), valid)
     return load_table(spark, merged, name, f"{base}/bars", BAR_SCHEMA)
