@@ -162,3 +162,18 @@ def test_small_files_packed_into_few_splits(spark, tmp_out):
         df = read_small_files(spark, tmp_out)
         assert df.rdd.getNumPartitions() < 40
         assert df.count() == 2000
+
+
+def test_checked_lines_stored_once_by_kind(spark, tmp_out):
+    valid, rejected = ingest.store_checked_lines(_lines(spark, LINES), f"{tmp_out}/lines")
+    kinds = {i: model_kind(v) for i, v in enumerate(LINES)}
+    assert sorted(r["line_id"] for r in valid.collect()) == [i for i, k in kinds.items() if k == "valid"]
+    assert sorted(r["line_id"] for r in rejected.collect()) == [i for i, k in kinds.items() if k == "invalid"]
+    quarantine = spark.read.parquet(f"{tmp_out}/lines/kind=invalid")
+    assert quarantine.count() == rejected.count()
+    assert not os.path.exists(f"{tmp_out}/lines/kind=header")
+
+
+def test_checked_lines_with_no_valid_line(spark, tmp_out):
+    valid, rejected = ingest.store_checked_lines(_lines(spark, ["exchange,x", "bad,line"]), f"{tmp_out}/lines")
+    assert valid.count() == 0 and rejected.count() == 1
