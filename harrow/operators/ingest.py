@@ -32,17 +32,24 @@ STORED_LINE_SCHEMA = (
 )
 
 
-def store_checked_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the lines once and store valid and invalid ones under ``path/kind=<kind>``.
+def write_checked_lines(lines: DataFrame, path: str) -> None:
+    """Parse the lines once and write valid and invalid ones under ``path/kind=<kind>``.
 
-    Header and blank lines are dropped. The ``kind=invalid`` folder is the quarantine.
-    Returns (valid lines with their typed bar columns and ``line_id``, rejected lines
-    with their reason), both read back from the stored folders.
+    Header and blank lines are dropped; the ``kind=invalid`` folder is the quarantine.
     """
-    spark = lines.sparkSession
     cols = [c.split()[0] for c in STORED_LINE_SCHEMA.split(", ")]
     parsed = parse_price_lines(lines).where(F.col("kind").isin("valid", "invalid"))
     parsed.select(*cols).write.partitionBy("kind").parquet(path)
+
+
+def store_checked_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the checked lines by kind (``write_checked_lines``) and read both kinds back.
+
+    Returns (valid lines with their typed bar columns and ``line_id``, rejected lines
+    with their reason).
+    """
+    spark = lines.sparkSession
+    write_checked_lines(lines, path)
     stored = spark.read.schema(STORED_LINE_SCHEMA).parquet(path)
     valid = stored.where(F.col("kind") == "valid").select("line_id", *BAR_COLUMNS)
     rejected = stored.where(F.col("kind") == "invalid").select("line_id", "file_name", "line", "reason")

@@ -93,21 +93,31 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Seq
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
 
-def ingest_price_drops(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
+def ingest_price_drops(spark: SparkSession, source: str, out: str, checkpoint: str,
                        once: bool = True) -> StreamingQuery:
-    """Type and validate CSV drop lines as they arrive; valid rows to ``table``, rejects to ``quarantine``."""
+    """Type and validate CSV drop lines as they arrive, parsing each batch once.
+
+    Each batch writes its lines by kind under ``out/batch=<id>/attempt=<unique>``: the
+    ``kind=valid`` rows are the price table (``read_price_table``) and the ``kind=invalid``
+    rows the quarantine (``read_quarantine``).
+    """
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        ingest.valid_bars(df).write.parquet(batch_path(table, batch_id))
-        ingest.rejected_lines(df).write.parquet(batch_path(quarantine, batch_id))
-        df.unpersist()
+        ingest.write_checked_lines(df, batch_path(out, batch_id))
 
     return _start(file_stream(spark, source, LINE_SCHEMA), checkpoint, once, batch=apply)
 
 
-def read_price_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, table).drop("batch")
+def read_price_table(spark: SparkSession, out: str) -> DataFrame:
+    """Typed bars of every valid line ingested so far."""
+    rows = read_batches(spark, out)
+    return rows.where(F.col("kind") == "valid").select(*ingest.BAR_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected lines ingested so far, with their reason."""
+    rows = read_batches(spark, out)
+    return rows.where(F.col("kind") == "invalid").select("line_id", "file_name", "line", "reason")
 
 
 # ---------------------------------------------------------------------------------

@@ -78,3 +78,18 @@ def test_event_time_keeps_wall_clock_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [("h", dt.datetime(2024, 3, 10, 2, 30), 1)]
+
+
+def test_price_drop_stream_splits_table_and_quarantine(spark, tmp_out):
+    src, ckpt, out = f"{tmp_out}/src", f"{tmp_out}/ckpt", f"{tmp_out}/out"
+    # Made-up CSV drop lines for the test: a header, valid lines and broken ones.
+    first = [(0, "f", "exchange,symbol,date,open,high,low,close,volume,adj_close"),
+             (1, "f", "EXA,ABCD,2024-10-01,1.1,1.2,1.0,1.15,100,1.1"), (2, "f", "EXA,ABCD,2024-10-02,1.1")]
+    second = [(3, "f", "EXA,ABCD,2024-10-03,1.1,1.2,1.0,N/A,100,1.1\r"), (4, "f", "EXA,ABCD,2024-10-04,1.1,1.2,1.0,1.15,300,1.1\r")]
+    _append(spark, first, jobs.LINE_SCHEMA, src)
+    jobs.ingest_price_drops(spark, src, out, ckpt).awaitTermination()
+    _append(spark, second, jobs.LINE_SCHEMA, src)
+    jobs.ingest_price_drops(spark, src, out, ckpt).awaitTermination()
+    assert rows(jobs.read_price_table(spark, out), "trade_date", "volume") == [
+        (dt.date(2024, 10, 1), 100), (dt.date(2024, 10, 4), 300)]
+    assert rows(jobs.read_quarantine(spark, out), "line_id") == [(2,), (3,)]
