@@ -40,9 +40,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as a mix of good text reads them: junk and toxic ones go."""
+    """Documents as often as a mix of good text reads them: junk and toxic ones go.
+
+    A document is read as often as its rate rounds to, so good ones with a rate near 1 stay.
+    """
     labels = mixing.label_domains(read_table(spark, tables_dir, "labels"))
-    rates = mixing.mix(docs, labels, mixing.TRAINING_MIX).groupBy("doc_id").agg(F.max("copies").alias("n"))
+    rates = mixing.mix(docs, labels, mixing.TRAINING_MIX).groupBy("doc_id").agg(F.round(F.max("rate")).cast("int").alias("n"))
     copies, name = rates.where("n > 0"), spare(docs, "_copies")
     times = F.explode(F.sequence(F.lit(1), "n"))
     return docs.join(copies.select("doc_id", times.alias(name)), "doc_id").select(*docs.columns)

@@ -54,8 +54,8 @@ def lines_of(docs: DataFrame, ranks: Column) -> DataFrame:
         rank = F.get(ranks, slot(hashed(word))) - (1 << SLOT_BITS - 1)
         return F.shiftleft(rank.cast("bigint"), LOW).bitwiseOR(hashed(word).bitwiseAND(F.lit((1 << LOW) - 1)))
 
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.select("doc", "line", F.sort_array(F.array_distinct(F.transform(words(F.col("text")), number))).alias("words")).where(F.size("words") > 0)
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"\S"))
+    return lines.select("doc", "line", F.sort_array(F.array_distinct(F.transform(words(F.col("text")), number))).alias("words"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, ranks: Column, percent: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``MEASURES`` says how each figure is taken from a text, ``RULES`` which range of it a
 good document has. ``judge`` turns both into columns built from Spark functions only, so
-a scan of the documents is all that runs: no shuffle, no Python.
+a scan of the documents is all that runs: no shuffle, no Python. Every intermediate value
+is bound once, so a filter on the verdict costs no more than the verdict.
 """
 
 from __future__ import annotations
@@ -75,40 +76,50 @@ def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, mi
     three-word windows), ``failed`` (the measures out of range) and ``kept``.
     A NULL or blank text has no words, so it fails; ratios without a base are 0.
     """
-    out, raw, toks, figs = spare(docs, "quality"), spare(docs, "_text"), spare(docs, "_words"), spare(docs, "_counts")
-    body, tokens, n = F.col(raw), F.col(toks), F.col(figs)
+    verdict = let(F.coalesce(F.col(text), F.lit("")), lambda body: let(words(body), lambda tokens: let(
+        counted(body, tokens), lambda n: judged(n, rules, min_words, repeat_percent))))
+    return docs.withColumn(spare(docs, "quality"), verdict)
+
+
+def counted(body: Column, tokens: Column) -> Column:
+    """Every count that a rule needs, from a text and its words."""
     lines = F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     count = lambda c, name: c.cast("bigint").alias(name)
-    counts = F.struct(
+    repeated_lines = lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).alias("again"))
+    return F.struct(
         count(F.size(tokens), "n_words"),
         count(_without(body, SPACES), "word_chars"),
         count(F.char_length(body) - _without(body, "#*$%&|<>"), "n_symbols"),
-        count(let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), "n_dup_lines"),
+        let(lines, repeated_lines).alias("lines"),
         count(_repeated(tokens), "n_repeat_words"),
-        count(F.size(lines), "n_lines"),
         count(F.char_length(body) - _without(body, "!?{}[]=~^_\\"), "n_marks"),
         count(F.size(F.filter(tokens, lambda w: F.lower(w).isin(*STOP_WORDS))), "n_stop_words"),
     )
-    ratio = lambda a, b: F.coalesce(F.try_divide(n[a].cast("double"), n[b]), F.lit(0.0))
+
+
+def judged(n: Column, rules: Sequence[Rule], min_words: int, repeat_percent: int) -> Column:
+    """The counts, the measures that ``rules`` name, and what they say of the text."""
+    ratio = lambda a, b: F.coalesce(F.try_divide(a.cast("double"), b), F.lit(0.0))
     measures = {
-        "mean_word_length": ratio("word_chars", "n_words"),
-        "symbols_per_word": ratio("n_symbols", "n_words"),
-        "marks_per_word": ratio("n_marks", "n_words"),
-        "stop_word_share": ratio("n_stop_words", "n_words"),
-        "duplicate_line_share": ratio("n_dup_lines", "n_lines"),
+        "mean_word_length": ratio(n["word_chars"], n["n_words"]),
+        "symbols_per_word": ratio(n["n_symbols"], n["n_words"]),
+        "marks_per_word": ratio(n["n_marks"], n["n_words"]),
+        "stop_word_share": ratio(n["n_stop_words"], n["n_words"]),
+        "duplicate_line_share": ratio(n["lines"]["again"], n["lines"]["all"]),
     }
-    outside = [
-        F.when((m < (r.low if r.low is not None else float("-inf"))) | (m > (r.high if r.high is not None else float("inf"))), F.lit(r.measure))
-        for r in rules
-        for m in [measures[r.measure]]
-    ]
+    outside = []
+    for r in rules:
+        m = measures[r.measure]
+        low, high = (F.lit(False) if r.low is None else m < r.low), (F.lit(False) if r.high is None else m > r.high)
+        outside.append(F.when(low | high, F.lit(r.measure)))
     failed = F.array_compact(F.array(*outside)) if outside else F.array().cast("array<string>")
     base_failed = (n["n_words"] < min_words) | (100 * n["n_repeat_words"] > repeat_percent * n["n_words"])
-    fields = [n[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    verdict = F.struct(*fields, *(measures[r.measure].alias(r.measure) for r in rules), base_failed.alias("base_failed"),
-                       failed.alias("failed"), (~base_failed & (F.size(failed) == 0)).alias("kept"))
-    staged = docs.withColumn(raw, F.coalesce(F.col(text), F.lit(""))).withColumn(toks, words(body)).withColumn(figs, counts)
-    return staged.withColumn(out, verdict).drop(raw, toks, figs)
+    return F.struct(
+        *(n[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words")),
+        n["lines"]["again"].cast("bigint").alias("n_dup_lines"),
+        *(measures[r.measure].alias(r.measure) for r in rules),
+        base_failed.alias("base_failed"), failed.alias("failed"), (~base_failed & (F.size(failed) == 0)).alias("kept"),
+    )
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

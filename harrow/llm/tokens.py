@@ -22,7 +22,7 @@ PIECE = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 UNUSUAL = re.compile(r"\s[ \n]|\0")
 
 #: Pieces remembered by one Python worker, about 250 bytes each; the memory starts anew when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
