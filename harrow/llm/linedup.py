@@ -58,12 +58,16 @@ def lines_of(docs: DataFrame, ranks: Column) -> DataFrame:
     return lines.select("doc", "line", F.sort_array(F.array_distinct(F.transform(words(F.col("text")), number))).alias("words"))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, ranks: Column, percent: int) -> DataFrame:
+def word_sets(wanted: DataFrame, docs: DataFrame, ranks: Column) -> DataFrame:
+    """(id, words) of the lines that ``wanted`` (id: doc and line) names."""
+    places = wanted.groupBy("id.doc").agg(F.collect_set("id.line").alias("places"))
+    near = docs.join(places, "doc").select("doc", F.transform(F.split("text", "\n"), lambda x, i: F.when(F.array_contains("places", i), x).otherwise("")).alias("l"))
+    lines = lines_of(near.select("doc", F.array_join("l", "\n").alias("text")), ranks)
+    return stored(lines.select(F.struct("doc", "line").alias("id"), "words"), "line-words")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``x`` of those pairs of lines (x, y) whose whole word sets are similar enough."""
-    ends = stored(pairs.select("x").union(pairs.select("y")).distinct(), "lines").toDF("id")
-    near = docs.join(ends.select("id.doc").distinct(), "doc", "left_semi")
-    lines = lines_of(near, ranks).select(F.struct("doc", "line", F.xxhash64("words").alias("k")).alias("id"), "words")
-    sets = stored(lines.join(ends, "id", "left_semi"), "line-words")
     both = pairs.join(sets.toDF("x", "_x"), "x").join(sets.toDF("y", "_y"), "y")
     shared = F.size(F.array_intersect("_x", "_y"))
     return both.where(100 * shared >= percent * (F.size("_x") + F.size("_y") - shared)).select("x").distinct()
@@ -80,10 +84,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     # One row per distinct set, for its earliest line. Small sets resemble equal ones only and go no further.
     sets = lines.groupBy("k", "k2").agg(F.min(F.struct("doc", "line", "n", "prefix")).alias("f"))
     marks = sets.where(F.col("f.n") * (100 - percent) >= percent).select(
-        F.struct("f.doc", "f.line", "k").alias("id"), "f.n", F.posexplode("f.prefix").alias("at", "word")
+        F.struct("f.doc", "f.line").alias("id"), "f.n", F.posexplode(F.transform("f.prefix", lambda w: F.hash(w))).alias("at", "word")
     )
     marks = marks.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("word"))).where("_n > 1").drop("_n")
     marks = stored(marks, "shared-words")
+    whole = word_sets(marks.select("id").distinct(), docs, ranks)
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
         a, b = (df.select("word", *(F.col(c).alias(s + c) for c in ("id", "n", "at"))) for df, s in ((later, "x"), (earlier, "y")))
@@ -95,13 +100,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # The earliest line of each shared word and length first; what it leaves then meets all others.
     heads = marks.groupBy("word", "n").agg(F.min(F.struct("id", "at")).alias("f")).select("word", "n", "f.*")
-    gone = stored(confirmed(stored(pairs(marks, heads), "pairs"), docs, ranks, percent), "near-lines")
+    gone = stored(confirmed(pairs(marks, heads), whole, percent), "near-lines")
     left = marks.join(gone.select(F.col("x").alias("id")), "id", "left_anti")
-    more = confirmed(stored(pairs(left, marks), "pairs"), docs, ranks, percent)
-    near = gone.union(more).select("x.doc", "x.line", "x.k", F.lit(True).alias("near"))
+    more = confirmed(pairs(left, marks), whole, percent)
+    near = gone.union(more).distinct().select("x.doc", "x.line", F.lit(True).alias("near"))
 
-    firsts = sets.select("k", "k2", "f.doc", "f.line").join(near, ["doc", "line", "k"], "left")
-    verdict = firsts.select("k", "k2", F.struct("doc", "line").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
+    firsts = lines.groupBy("k", "k2").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    near = near.select(F.struct("doc", "line").alias("first"), "near")
+    verdict = firsts.join(near, "first", "left").where(F.col("near") | (F.col("copies") > 1)).select("k", "k2", "first", F.coalesce("near", F.lit(False)).alias("near"))
     again = lines.join(verdict, ["k", "k2"]).where(F.col("near") | (F.struct("doc", "line") != F.col("first")))
     return again.groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
@@ -114,7 +120,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     of the smaller ``key``, or the one further up in the same document. Lines without a word
     stay; so does a NULL text. Documents that lose every line stay with an empty text.
     Rows with the same key, or with a NULL key, count as one document each time: equal lines
-    at the same place in them are all kept or all removed. The count is in
+    at the same place in them are all kept or all removed, and so are near copies of one. The count is in
     ``removed_lines``, with underscores before the name if ``docs`` has such a column.
     """
     out, gone = spare(docs, "removed_lines"), spare(docs, "_repeated")
