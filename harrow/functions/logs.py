@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 LEVELS = ("INFO", "WARN", "ERROR", "DEBUG", "FATAL")
 
 # A stamped line: date token, time token, level token, then a space or the end of the line.
-STAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) (" + "|".join(LEVELS) + r")( |$)"
+STAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) (" + "|".join(LEVELS) + r")( |\z)"
 
 
 def _col(c) -> Column:

@@ -158,13 +158,11 @@ def peak_window(
 
 def record_close(series: DataFrame, key: str = "symbol", order: str = "trade_date", value: str = "close") -> DataFrame:
     """Highest value per key (zero or negative allowed) and the earliest day it occurred."""
-    whole = Window.partitionBy(key)
+    highest_then_earliest = F.struct(-F.col(value), F.col(order))
     return (
         series.where(F.col(value).isNotNull())
-        .withColumn("_max", F.max(value).over(whole))
-        .where(F.col(value) == F.col("_max"))
         .groupBy(key)
-        .agg(F.max(value).alias(value), F.min(order).alias(order))
+        .agg(F.max(value).alias(value), F.min_by(order, highest_then_earliest).alias(order))
     )
 
 

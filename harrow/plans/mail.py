@@ -47,9 +47,9 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return terms.term_frequencies(_files(spark, root))
 
 
-def pack_corpus_from(spark: SparkSession, root: str, out: str) -> int:
+def pack_corpus_from(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> int:
     """Pack the mail files into a deflate-5 Avro corpus at ``out``; return the record count."""
-    return corpus.pack_corpus(_files(spark, root), out, level=5)
+    return corpus.pack_corpus(_files(spark, root), out, level=5, mode=mode)
 
 
 def pack_mail_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def run_tf_idf(spark: SparkSession, root: str, out: str, mode: str = "errorifexi
     from that table. Returns the stored doubles.
     """
     packed = f"{out}/corpus"
-    pack_corpus_from(spark, root, packed)
+    pack_corpus_from(spark, root, packed, mode)
     tf_idf_from_corpus(spark, packed).write.mode(mode).parquet(f"{out}/table")
     scores = spark.read.parquet(f"{out}/table")
     text = scores.select("term", "filename", F.expr("format_number(tf_idf, '0.########')").alias("tf_idf"))

@@ -274,7 +274,7 @@ def record_close(spark: SparkSession, root: str) -> DataFrame:
     """
     path = load_keyed_quotes(spark, root, scratch(spark, "keyed_quotes"))
     closes = scan_keyed_quotes(spark, path, ("close",)).select("symbol", "trade_date", "close")
-    records = series.record_close(closes.repartition("symbol"))
+    records = series.record_close(closes)
     puts = records.select(
         F.col("symbol").alias("row_key"), F.current_timestamp().alias("version"), "close",
         F.unix_date("trade_date").cast("double").alias("day"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from harrow.session import path_exists
+
 # Avro ships with Spark but its short name "avro" needs the external module on the
 # classpath; the file format class name is always accepted.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -74,7 +76,6 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 def corpus_count(spark: SparkSession, path: str) -> DataFrame:
     """One row ``documents``: the stored record count, or a count of the records if none is stored."""
-    try:
+    if path_exists(spark, f"{path}/_record_count"):
         return spark.read.schema("documents bigint").json(f"{path}/_record_count")
-    except Exception:
-        return read_corpus(spark, path).select(F.count(F.lit(1)).alias("documents"))
+    return read_corpus(spark, path).select(F.count(F.lit(1)).alias("documents"))

@@ -71,14 +71,19 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written per batch, with their ``batch`` number, one attempt per batch.
+    """All rows written per batch, with their ``batch`` number, one finished attempt per batch.
 
-    Attempts of one batch hold the same rows (a batch reruns on the same input and
-    state), so the first attempt in name order stands for the batch.
+    Finished attempts of one batch hold the same rows (a batch reruns on the same input and
+    state), so the first in name order stands for the batch. An attempt counts as finished
+    when the marker that Spark writes at the end of a committed write is there; a half-written
+    one is never read.
     """
-    rows = spark.read.parquet(path)
-    kept = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(kept, ["batch", "attempt"], "left_semi").drop("attempt")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/attempt=*/_SUCCESS")
+    done = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []
+    first: dict[str, str] = {}
+    for attempt in sorted(status.getPath().getParent().toString() for status in done):
+        first.setdefault(attempt.rpartition("/")[0], attempt)
+    return spark.read.option("basePath", path).parquet(*first.values()).drop("attempt")
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
