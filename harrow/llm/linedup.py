@@ -86,7 +86,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     marks = sets.where(F.col("f.n") * (100 - percent) >= percent).select(
         F.struct("f.doc", "f.line").alias("id"), "f.n", F.posexplode(F.transform("f.prefix", lambda w: F.hash(w))).alias("at", "word")
     )
-    marks = marks.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("word"))).where("_n > 1").drop("_n")
+    # Only words that another line of similar length has as well can lead to a pair.
+    by_length = Window.partitionBy("word").orderBy("n")
+    shorter, longer = F.lag("n").over(by_length) * 100 >= F.col("n") * percent, F.lead("n").over(by_length) * percent <= F.col("n") * 100
+    marks = marks.withColumn("_met", F.coalesce(shorter, F.lit(False)) | F.coalesce(longer, F.lit(False))).where("_met").drop("_met")
     marks = stored(marks, "shared-words")
     whole = word_sets(marks.select("id").distinct(), docs, ranks)
 
