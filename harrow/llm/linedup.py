@@ -19,7 +19,7 @@ from harrow.llm.common import spare, stored, words
 from harrow.sources.files import read_table
 
 #: Words are classed by the top bits of their hash; the classes' frequencies give the order of words.
-SLOT_BITS = 14
+SLOT_BITS = 18
 LOW = 64 - SLOT_BITS
 
 
@@ -34,7 +34,7 @@ def slot(h: Column) -> Column:
 def rarity(docs: DataFrame) -> Column:
     """A constant array: element i ranks word class i by how often its words occur in all of ``docs``.
 
-    It has 16,384 numbers at any input size, so it may pass through the driver.
+    It has 262,144 numbers at any input size, so it may pass through the driver.
     """
     seen = docs.select(F.explode(F.transform(words(F.col("text")), hashed)).alias("h")).groupBy(slot(F.col("h")).alias("slot")).count()
     often = {r["slot"]: r["count"] for r in seen.collect()}
