@@ -59,15 +59,20 @@ def lines_of(docs: DataFrame, ranks: Column) -> DataFrame:
 
 
 def word_sets(wanted: DataFrame, docs: DataFrame, ranks: Column) -> DataFrame:
-    """(id, words) of the lines that ``wanted`` (id: doc and line) names."""
-    places = wanted.groupBy("id.doc").agg(F.collect_set("id.line").alias("places"))
+    """(id, words) of the lines that ``wanted`` (id: doc and line) names.
+
+    Their places are stored first: Spark then knows how few they are and need not move the texts.
+    """
+    places = stored(wanted.groupBy("id.doc").agg(F.collect_set("id.line").alias("places")), "wanted-lines")
     near = docs.join(places, "doc").select("doc", F.transform(F.split("text", "\n"), lambda x, i: F.when(F.array_contains("places", i), x).otherwise("")).alias("l"))
     lines = lines_of(near.select("doc", F.array_join("l", "\n").alias("text")), ranks)
     return stored(lines.select(F.struct("doc", "line").alias("id"), "words"), "line-words")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, ranks: Column, percent: int) -> DataFrame:
     """The ``x`` of those pairs of lines (x, y) whose whole word sets are similar enough."""
+    pairs = stored(pairs, "line-pairs")
+    sets = word_sets(pairs.select(F.col("x").alias("id")).union(pairs.select("y")), docs, ranks)
     both = pairs.join(sets.toDF("x", "_x"), "x").join(sets.toDF("y", "_y"), "y")
     shared = F.size(F.array_intersect("_x", "_y"))
     return both.where(100 * shared >= percent * (F.size("_x") + F.size("_y") - shared)).select("x").distinct()
@@ -91,7 +96,6 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     shorter, longer = F.lag("n").over(by_length) * 100 >= F.col("n") * percent, F.lead("n").over(by_length) * percent <= F.col("n") * 100
     marks = marks.withColumn("_met", F.coalesce(shorter, F.lit(False)) | F.coalesce(longer, F.lit(False))).where("_met").drop("_met")
     marks = stored(marks, "shared-words")
-    whole = word_sets(marks.select("id").distinct(), docs, ranks)
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
         a, b = (df.select("word", *(F.col(c).alias(s + c) for c in ("id", "n", "at"))) for df, s in ((later, "x"), (earlier, "y")))
@@ -103,16 +107,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # The earliest line of each shared word and length first; what it leaves then meets all others.
     heads = marks.groupBy("word", "n").agg(F.min(F.struct("id", "at")).alias("f")).select("word", "n", "f.*")
-    gone = stored(confirmed(pairs(marks, heads), whole, percent), "near-lines")
+    gone = stored(confirmed(pairs(marks, heads), docs, ranks, percent), "near-lines")
     left = marks.join(gone.select(F.col("x").alias("id")), "id", "left_anti")
-    more = confirmed(pairs(left, marks), whole, percent)
+    more = confirmed(pairs(left, marks), docs, ranks, percent)
     near = gone.union(more).distinct().select("x.doc", "x.line", F.lit(True).alias("near"))
 
     firsts = lines.groupBy("k", "k2").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
     near = near.select(F.struct("doc", "line").alias("first"), "near")
     verdict = firsts.join(near, "first", "left").where(F.col("near") | (F.col("copies") > 1)).select("k", "k2", "first", F.coalesce("near", F.lit(False)).alias("near"))
     again = lines.join(verdict, ["k", "k2"]).where(F.col("near") | (F.struct("doc", "line") != F.col("first")))
-    return again.groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    return stored(again.groupBy("doc").agg(F.collect_set("line").alias("lines")), "repeated-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
