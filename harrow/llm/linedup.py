@@ -2,7 +2,7 @@
 
 An exact set-similarity join. The words of a line are put in one order for all lines,
 rare words first. Two lines whose word sets are similar enough then share one of their
-first few words (the prefix filter); how far the shared word stands from the end and how
+first few words, and several of the next (the prefix filter); how far the shared word stands from the end and how
 long the lines are rule out most of the rest (the positional and length filters), and
 the others are confirmed on their whole sets.
 
@@ -82,7 +82,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc, lines): which lines of ``docs`` (doc, text) repeat an earlier line, by their places from 0."""
     ranks = rarity(docs)
     n = F.size("words")
-    prefix = F.slice("words", 1, n - F.floor((n * percent + 99) / 100).cast("int") + 1)
+    # Similar sets share at least ``common`` of their first words, if so many more are looked at.
+    common = min(3, max(1, -(-percent // max(100 - percent, 1))))
+    prefix = F.slice("words", 1, n - F.floor((n * percent + 99) / 100).cast("int") + common)
     keys = (F.xxhash64("words").alias("k"), F.xxhash64(F.lit(1), "words").alias("k2"))
     lines = stored(lines_of(docs, ranks).select("doc", "line", *keys, n.alias("n"), prefix.alias("prefix")), "lines")
 
@@ -101,9 +103,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         a, b = (df.select("word", *(F.col(c).alias(s + c) for c in ("id", "n", "at"))) for df, s in ((later, "x"), (earlier, "y")))
         xn, yn = F.col("xn"), F.col("yn")
         long_enough = 100 * F.least(xn, yn) >= percent * F.greatest(xn, yn)
-        near_start = (100 + percent) * F.least(xn - F.col("xat"), yn - F.col("yat")) >= percent * (xn + yn)
-        met = a.join(b, "word").where(long_enough & near_start & (F.col("yid") < F.col("xid")))
-        return met.select(F.col("xid").alias("x"), F.col("yid").alias("y")).distinct()
+        near_start = (100 + percent) * F.least(xn - F.col("xfirst"), yn - F.col("yfirst")) >= percent * (xn + yn)
+        met = a.join(b, "word").where(long_enough & (F.col("yid") < F.col("xid"))).groupBy("xid", "xn", "yid", "yn").agg(
+            F.count(F.lit(1)).alias("shared"), F.min("xat").alias("xfirst"), F.min("yat").alias("yfirst"))
+        return met.where((F.col("shared") >= common) & near_start).select(F.col("xid").alias("x"), F.col("yid").alias("y"))
 
     # The earliest line of each shared word and length first; what it leaves then meets all others.
     heads = marks.groupBy("word", "n").agg(F.min(F.struct("id", "at")).alias("f")).select("word", "n", "f.*")
