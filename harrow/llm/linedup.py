@@ -3,8 +3,10 @@
 An exact set-similarity join. The words of a line are put in one order for all lines,
 rare words first. Two lines whose word sets are similar enough then share one of their
 first few words (the prefix filter); how far the shared word stands from the end and how
-long the lines are rule out most of the rest (the positional and length filters), and
-the others are confirmed on their whole sets.
+long the lines are rule out part of the rest (the positional and length filters). A
+fingerprint of 128 parity bits then gives a lower bound of how many words two lines do not
+share, which rules out nearly all lines that have only a rare word in common. The others
+are confirmed on their whole sets.
 
 Lines with the same set count as one throughout. A crowd of near copies is compared with
 its earliest line first; only lines that this leaves standing meet the others.
@@ -12,7 +14,7 @@ its earliest line first; only lines that this leaves standing meet the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrow.llm.common import spare, stored, words
@@ -36,7 +38,7 @@ def rarity(docs: DataFrame) -> Column:
 
     It has 262,144 numbers at any input size, so it may pass through the driver.
     """
-    seen = docs.select(F.explode(F.transform(words(F.col("text")), hashed)).alias("h")).groupBy(slot(F.col("h")).alias("slot")).count()
+    seen = docs.select(F.explode(words(F.col("text"))).alias("w")).groupBy(slot(hashed(F.col("w"))).alias("slot")).count()
     often = {r["slot"]: r["count"] for r in seen.collect()}
     order = sorted(range(1 << SLOT_BITS), key=lambda i: (often.get(i, 0), i))
     ranks = sorted(range(len(order)), key=order.__getitem__)
@@ -50,12 +52,26 @@ def lines_of(docs: DataFrame, ranks: Column) -> DataFrame:
     hashes stay different.
     """
 
-    def number(word: Column) -> Column:
-        rank = F.get(ranks, slot(hashed(word))) - (1 << SLOT_BITS - 1)
-        return F.shiftleft(rank.cast("bigint"), LOW).bitwiseOR(hashed(word).bitwiseAND(F.lit((1 << LOW) - 1)))
+    def number(h: Column) -> Column:
+        rank = F.get(ranks, slot(h)) - (1 << SLOT_BITS - 1)
+        return F.shiftleft(rank.cast("bigint"), LOW).bitwiseOR(h.bitwiseAND(F.lit((1 << LOW) - 1)))
 
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"\S"))
-    return lines.select("doc", "line", F.sort_array(F.array_distinct(F.transform(words(F.col("text")), number))).alias("words"))
+    return lines.select("doc", "line", F.sort_array(F.transform(F.array_distinct(F.transform(words(F.col("text")), hashed)), number)).alias("words"))
+
+
+def parities(half: int) -> Column:
+    """64 bits: which of the word classes of this half (0 or 1) have an odd number of ``words``.
+
+    Every word that only one of two lines has changes one bit, so lines differ in at least
+    as many words as bits.
+    """
+
+    def flip(bits: Column, word: Column) -> Column:
+        own = F.shiftrightunsigned(word, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(1 - half))
+        return bits.bitwiseXOR(F.call_function("shiftleft", own.cast("bigint"), word.bitwiseAND(F.lit(63)).cast("int")))
+
+    return F.aggregate("words", F.lit(0).cast("bigint"), flip)
 
 
 def word_sets(wanted: DataFrame, docs: DataFrame, ranks: Column) -> DataFrame:
@@ -84,30 +100,30 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     n = F.size("words")
     prefix = F.slice("words", 1, n - F.floor((n * percent + 99) / 100).cast("int") + 1)
     keys = (F.xxhash64("words").alias("k"), F.xxhash64(F.lit(1), "words").alias("k2"))
-    lines = stored(lines_of(docs, ranks).select("doc", "line", *keys, n.alias("n"), prefix.alias("prefix")), "lines")
+    about = (n.alias("n"), parities(0).alias("even"), parities(1).alias("odd"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix"))
+    lines = stored(lines_of(docs, ranks).select("doc", "line", *keys, *about), "lines")
 
     # One row per distinct set, for its earliest line. Small sets resemble equal ones only and go no further.
-    sets = lines.groupBy("k", "k2").agg(F.min(F.struct("doc", "line", "n", "prefix")).alias("f"))
-    marks = sets.where(F.col("f.n") * (100 - percent) >= percent).select(
-        F.struct("f.doc", "f.line").alias("id"), "f.n", F.posexplode(F.transform("f.prefix", lambda w: F.hash(w))).alias("at", "word")
-    )
-    # Only words that another line of similar length has as well can lead to a pair.
-    by_length = Window.partitionBy("word").orderBy("n")
-    shorter, longer = F.lag("n").over(by_length) * 100 >= F.col("n") * percent, F.lead("n").over(by_length) * percent <= F.col("n") * 100
-    marks = marks.withColumn("_met", F.coalesce(shorter, F.lit(False)) | F.coalesce(longer, F.lit(False))).where("_met").drop("_met")
-    marks = stored(marks, "shared-words")
+    firsts = lines.groupBy("k", "k2").agg(F.min(F.struct("doc", "line", "n", "even", "odd", "prefix")).alias("f"))
+    sets = stored(firsts.where(F.col("f.n") * (100 - percent) >= percent).select("f.*"), "line-sets")
+    marks = sets.select(F.struct("doc", "line").alias("id"), "n", "even", "odd", F.posexplode("prefix").alias("at", "word"))
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        a, b = (df.select("word", *(F.col(c).alias(s + c) for c in ("id", "n", "at"))) for df, s in ((later, "x"), (earlier, "y")))
+        a, b = (df.select("word", *(F.col(c).alias(s + c) for c in ("id", "n", "at", "even", "odd"))) for df, s in ((later, "x"), (earlier, "y")))
         xn, yn = F.col("xn"), F.col("yn")
         long_enough = 100 * F.least(xn, yn) >= percent * F.greatest(xn, yn)
         near_start = (100 + percent) * F.least(xn - F.col("xat"), yn - F.col("yat")) >= percent * (xn + yn)
-        met = a.join(b, "word").where(long_enough & near_start & (F.col("yid") < F.col("xid")))
+        unshared = sum(F.bit_count(F.col("x" + c).bitwiseXOR(F.col("y" + c))) for c in ("even", "odd"))
+        alike = (100 + percent) * unshared <= (100 - percent) * (xn + yn)
+        met = a.join(b, "word").where(long_enough & near_start & alike & (F.col("yid") < F.col("xid")))
         return met.select(F.col("xid").alias("x"), F.col("yid").alias("y")).distinct()
 
-    # The earliest line of each shared word and length first; what it leaves then meets all others.
-    heads = marks.groupBy("word", "n").agg(F.min(F.struct("id", "at")).alias("f")).select("word", "n", "f.*")
-    gone = stored(confirmed(pairs(marks, heads), docs, ranks, percent), "near-lines")
+    # The earliest line of each word comes first, and what it leaves then meets all others. Of two
+    # lines equally long, one of even fewer first words is shared, which is enough for the crowds.
+    starts = marks.where((100 + percent) * F.col("at") <= (100 - percent) * F.col("n"))
+    heads = starts.groupBy("word").agg(F.min(F.struct("id", "n", "at", "even", "odd")).alias("f"), F.count(F.lit(1)).alias("lines"))
+    heads = heads.where("lines > 1").select("word", "f.*")
+    gone = stored(confirmed(pairs(starts, heads), docs, ranks, percent), "near-lines")
     left = marks.join(gone.select(F.col("x").alias("id")), "id", "left_anti")
     more = confirmed(pairs(left, marks), docs, ranks, percent)
     near = gone.union(more).distinct().select("x.doc", "x.line", F.lit(True).alias("near"))
