@@ -45,8 +45,14 @@ def rarity(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
 
 
-def lines_of(docs: DataFrame, ranks: Column) -> DataFrame:
-    """(doc, line, words) of each line with a word: its distinct words as numbers that sort from rare to frequent.
+def lines_of(docs: DataFrame) -> DataFrame:
+    """(doc, line, words) of each line with a word: its distinct words as hashes."""
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"\S"))
+    return lines.select("doc", "line", F.array_distinct(F.transform(words(F.col("text")), hashed)).alias("words"))
+
+
+def rare_first(ranks: Column) -> Column:
+    """``words`` as numbers that sort from rare to frequent, in that order.
 
     In a word's hash the rank of its class takes the place of the class, so different
     hashes stay different.
@@ -56,8 +62,7 @@ def lines_of(docs: DataFrame, ranks: Column) -> DataFrame:
         rank = F.get(ranks, slot(h)) - (1 << SLOT_BITS - 1)
         return F.shiftleft(rank.cast("bigint"), LOW).bitwiseOR(h.bitwiseAND(F.lit((1 << LOW) - 1)))
 
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"\S"))
-    return lines.select("doc", "line", F.sort_array(F.transform(F.array_distinct(F.transform(words(F.col("text")), hashed)), number)).alias("words"))
+    return F.sort_array(F.transform("words", number))
 
 
 def parities(half: int) -> Column:
@@ -74,21 +79,21 @@ def parities(half: int) -> Column:
     return F.aggregate("words", F.lit(0).cast("bigint"), flip)
 
 
-def word_sets(wanted: DataFrame, docs: DataFrame, ranks: Column) -> DataFrame:
+def word_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """(id, words) of the lines that ``wanted`` (id: doc and line) names.
 
     Their places are stored first: Spark then knows how few they are and need not move the texts.
     """
     places = stored(wanted.groupBy("id.doc").agg(F.collect_set("id.line").alias("places")), "wanted-lines")
     near = docs.join(places, "doc").select("doc", F.transform(F.split("text", "\n"), lambda x, i: F.when(F.array_contains("places", i), x).otherwise("")).alias("l"))
-    lines = lines_of(near.select("doc", F.array_join("l", "\n").alias("text")), ranks)
+    lines = lines_of(near.select("doc", F.array_join("l", "\n").alias("text")))
     return stored(lines.select(F.struct("doc", "line").alias("id"), "words"), "line-words")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, ranks: Column, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The ``x`` of those pairs of lines (x, y) whose whole word sets are similar enough."""
     pairs = stored(pairs, "line-pairs")
-    sets = word_sets(pairs.select(F.col("x").alias("id")).union(pairs.select("y")), docs, ranks)
+    sets = word_sets(pairs.select(F.col("x").alias("id")).union(pairs.select("y")), docs)
     both = pairs.join(sets.toDF("x", "_x"), "x").join(sets.toDF("y", "_y"), "y")
     shared = F.size(F.array_intersect("_x", "_y"))
     return both.where(100 * shared >= percent * (F.size("_x") + F.size("_y") - shared)).select("x").distinct()
@@ -96,12 +101,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, ranks: Column, percent: int) ->
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc, lines): which lines of ``docs`` (doc, text) repeat an earlier line, by their places from 0."""
-    ranks = rarity(docs)
+    ordered = lines_of(docs).withColumn("words", rare_first(rarity(docs)))
     n = F.size("words")
     prefix = F.slice("words", 1, n - F.floor((n * percent + 99) / 100).cast("int") + 1)
     keys = (F.xxhash64("words").alias("k"), F.xxhash64(F.lit(1), "words").alias("k2"))
     about = (n.alias("n"), parities(0).alias("even"), parities(1).alias("odd"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix"))
-    lines = stored(lines_of(docs, ranks).select("doc", "line", *keys, *about), "lines")
+    lines = stored(ordered.select("doc", "line", *keys, *about), "lines")
 
     # One row per distinct set, for its earliest line. Small sets resemble equal ones only and go no further.
     firsts = lines.groupBy("k", "k2").agg(F.min(F.struct("doc", "line", "n", "even", "odd", "prefix")).alias("f"))
@@ -123,9 +128,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     starts = marks.where((100 + percent) * F.col("at") <= (100 - percent) * F.col("n"))
     heads = starts.groupBy("word").agg(F.min(F.struct("id", "n", "at", "even", "odd")).alias("f"), F.count(F.lit(1)).alias("lines"))
     heads = heads.where("lines > 1").select("word", "f.*")
-    gone = stored(confirmed(pairs(starts, heads), docs, ranks, percent), "near-lines")
+    gone = stored(confirmed(pairs(starts, heads), docs, percent), "near-lines")
     left = marks.join(gone.select(F.col("x").alias("id")), "id", "left_anti")
-    more = confirmed(pairs(left, marks), docs, ranks, percent)
+    more = confirmed(pairs(left, marks), docs, percent)
     near = gone.union(more).distinct().select("x.doc", "x.line", F.lit(True).alias("near"))
 
     firsts = lines.groupBy("k", "k2").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
