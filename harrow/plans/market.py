@@ -364,7 +364,7 @@ def dividend_changes_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dividend_changes(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> str:
-    """Standalone job: write ``symbol TAB ex_date TAB change`` lines to ``out``, replacing old output."""
+    """Standalone job: write ``symbol TAB ex_date TAB change`` lines to ``out``."""
     sinks.write_delimited(_changes(spark, root), out, "\t", mode)
     return out
 
@@ -421,6 +421,13 @@ def dividend_close_join(spark: SparkSession, root: str, symbol: str | None = Non
     return joins.dividend_price_join(_closes(spark, root), series.latest_dividends(payouts), symbol)
 
 
+def run_dividend_close_join(spark: SparkSession, root: str, out: str, symbol: str | None = None,
+                            mode: str = "errorifexists") -> str:
+    """Standalone job: write the columns of ``dividend_close_join`` as TAB-separated lines to ``out``."""
+    sinks.write_delimited(dividend_close_join(spark, root, symbol), out, "\t", mode)
+    return out
+
+
 DIVIDEND_DAY_CLOSES_SQL = f"""WITH {CURRENT_BARS_SQL}
 SELECT symbol, trade_date, close FROM bars b WHERE close IS NOT NULL
 AND EXISTS (SELECT 1 FROM payouts p WHERE p.symbol = b.symbol AND p.ex_date = b.trade_date)"""
@@ -432,6 +439,13 @@ def dividend_day_closes(spark: SparkSession, root: str, symbol: str | None = Non
     return joins.dividend_day_closes(_closes(spark, root), payouts, symbol)
 
 
+def run_dividend_day_closes(spark: SparkSession, root: str, out: str, symbol: str | None = None,
+                            mode: str = "errorifexists") -> str:
+    """Standalone job: write ``symbol TAB date TAB close`` lines to ``out``."""
+    sinks.write_delimited(dividend_day_closes(spark, root, symbol), out, "\t", mode)
+    return out
+
+
 def _payout_filter(spark: SparkSession, root: str, fpp: float = 0.01) -> bloom.BloomFilter:
     keys = read_table(spark, root, "payouts", ["symbol", "ex_date"])
     # The key count only sizes the filter: a HyperLogLog estimate (2% error, plus a 5%

@@ -1,6 +1,6 @@
 """Run a standalone job from the command line or ``spark-submit``.
 
-    python -m harrow.plans.run <job> <tables_dir> <output> [--mode overwrite]
+    python -m harrow.plans.run <job> <tables_dir> <output> [--mode overwrite] [--symbol ABCD] [--size 20] [--needle disk]
 
 ``tables_dir`` holds the input tables (``<name>.parquet``); ``output`` is the folder the
 job writes. An existing output is refused unless ``--mode overwrite`` asks to replace
@@ -10,6 +10,7 @@ it. The session comes from the launcher (``spark-submit`` settings or defaults).
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,10 @@ JOBS = {
     "on_balance_volume": market.run_on_balance_volume,
     "peak_close_window": market.run_peak_close_window,
     "dividend_changes": market.run_dividend_changes,
+    "dividend_close_join": market.run_dividend_close_join,
+    "dividend_day_closes": market.run_dividend_day_closes,
     "word_count": text.run_word_count,
+    "grep_token_count": text.run_grep_token_count,
     "inverted_index": text.run_inverted_index,
     "log_search": logs.run_log_search,
     "tf_idf": mail.run_tf_idf,
@@ -37,10 +41,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--mode", default="errorifexists",
                         help="save mode for the output: errorifexists (default), overwrite, ignore")
-    parser.add_argument("--symbol", help="on_balance_volume only: keep this symbol (exact match)")
+    parser.add_argument("--symbol", help="keep this symbol only (exact match)")
+    parser.add_argument("--size", type=int, help="rows in a window")
+    parser.add_argument("--needle", help="text to search for")
     args = parser.parse_args(argv)
+    options = {k: v for k in ("symbol", "size", "needle") if (v := getattr(args, k)) is not None}
+    if unknown := options.keys() - inspect.signature(JOBS[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no --{' or --'.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"harrow-{args.job}").getOrCreate()
-    options = {"symbol": args.symbol} if args.symbol is not None and args.job == "on_balance_volume" else {}
     result = JOBS[args.job](spark, args.tables_dir, args.output, mode=args.mode, **options)
     if isinstance(result, dict):
         print(json.dumps(result))

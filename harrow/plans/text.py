@@ -49,7 +49,7 @@ def word_count_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> str:
-    """Standalone job: write ``word TAB count`` lines to ``out``, replacing old output."""
+    """Standalone job: write ``word TAB count`` lines to ``out``."""
     sinks.write_delimited(word_count_frame(spark, root), out, "\t", mode)
     return out
 
@@ -92,10 +92,15 @@ def grep_token_count_frame(spark: SparkSession, root: str, needle: str = "ka") -
     return text.grep_count(_lines(spark, root), needle, "escaped")
 
 
+def run_grep_token_count(spark: SparkSession, root: str, out: str, needle: str = "ka", mode: str = "errorifexists") -> str:
+    """Standalone job: write ``word TAB count`` lines of the tokens containing ``needle`` to ``out``."""
+    sinks.write_delimited(grep_token_count_frame(spark, root, needle), out, "\t", mode)
+    return out
+
+
 def grep_token_count(spark: SparkSession, root: str, needle: str = "ka") -> DataFrame:
     """(word, n) of tokens containing ``needle``; written as ``word TAB count`` text and read back."""
-    out = scratch(spark, "grep_token_count")
-    sinks.write_delimited(grep_token_count_frame(spark, root, needle), out, "\t")
+    out = run_grep_token_count(spark, root, scratch(spark, "grep_token_count"), needle)
     return _read_counts(spark, out)
 
 

@@ -2,7 +2,8 @@
 
 A keyed table is a folder of Parquet cell rows ``(row_key, column, version, value)``.
 A put writes the non-NULL cells of a row with one version; a NULL cell is not
-written, so a later sparse put leaves the other cells as they were. Reading a row
+written, so a later sparse put leaves the other cells as they were. Every put also
+writes a marker cell, so a row key whose cells are all NULL is still a row. Reading a row
 takes, for each column, the value of its latest version (ties: the largest value).
 
 ``upsert_keyed`` appends only the cells that beat the cell already stored, found with
@@ -22,12 +23,14 @@ from harrow.session import path_exists
 
 CELL_SCHEMA = "row_key string, column string, version timestamp_ntz, value double"
 
+#: Column name of the cell that marks a row key as present.
+MARKER = ""
+
 
 def put_cells(puts: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
-    """Long cell rows of a batch of wide puts, NULL cells left out."""
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
-    )
+    """Long cell rows of a batch of wide puts: a marker each, and the cells that are not NULL."""
+    cells = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]
+    stacked = F.explode(F.array(F.struct(F.lit(MARKER).alias("column"), F.lit(0.0).alias("value")), *cells))
     return (
         puts.select(F.col(key).alias("row_key"), F.col(version).cast("timestamp_ntz").alias("version"), stacked.alias("_c"))
         .select("row_key", "_c.column", "version", "_c.value")
@@ -74,7 +77,7 @@ def scan_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFr
     Both aggregates combine map-side before their shuffle, so a row key put many times
     is reduced in every task before any of its cells move.
     """
-    cells = read_cells(spark, path).where(F.col("column").isin(*columns))
+    cells = read_cells(spark, path).where(F.col("column").isin(MARKER, *columns))
     per_version = cells.groupBy("row_key", "column", "version").agg(F.max("value").alias("value"))
     return per_version.groupBy("row_key").agg(
         *[F.max_by("value", F.when(F.col("column") == F.lit(c), F.col("version"))).alias(c) for c in columns]

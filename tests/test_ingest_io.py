@@ -97,6 +97,10 @@ def test_keyed_upsert_sparse_put_and_idempotence(spark, tmp_out):
     older = spark.createDataFrame([("k", t1, 9.0, 9.0)], schema)
     keyed.upsert_keyed(older, path, "row_key", "v", ("high", "close"))
     assert rows(keyed.scan_keyed(spark, path, ("high", "close"))) == [("k", 9.0, 6.0)]
+    unfilled = spark.createDataFrame([("empty", t1, None, None)], schema)
+    assert keyed.upsert_keyed(unfilled, path, "row_key", "v", ("high", "close")) == 1
+    assert keyed.upsert_keyed(unfilled, path, "row_key", "v", ("high", "close")) == 0
+    assert rows(keyed.scan_keyed(spark, path, ("high", "close"))) == [("empty", None, None), ("k", 9.0, 6.0)]
 
 
 def _part_files(path):
