@@ -159,6 +159,20 @@ def test_repeated_passages(docs, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_removing_repeats_leaves_each_passage_once(spark):
+    # A snippet that a longer copied text contains, and a passage with other words around it each time.
+    snippet, head, tail, notice = prose(20, 55), prose(21, 100), prose(22, 100), prose(23, 50)
+    texts = {1: f"{prose(24, 30)} {snippet} {prose(25, 30)}", 2: f"{head} {snippet} {tail}", 3: f"{head} {snippet} {tail}"}
+    texts |= {i: f"{prose(i, 40)} {notice} {prose(i + 100, 40)}" for i in range(30, 60)}
+    spans = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)).collect()
+    left = {}
+    for i, text in texts.items():
+        gone = {at for s in spans if s.doc_id == i and s.again for at in range(s.start, s.end)}
+        left[i] = " ".join("".join(" " if at in gone else c for at, c in enumerate(text)).split())
+    assert left[1] == texts[1] and left[2] == f"{head} {tail}" and left[3] == "" and left[30] == texts[30]
+    assert all(left[i] == f"{prose(i, 40)} {prose(i + 100, 40)}" for i in range(31, 60))
+
+
 def test_private_data(spark, none):
     # Addresses and numbers are made up for the test.
     text = "é mail a.b@c.example.com_x@d.org, 10.0.0.300 10.0.0.255 card 4111 1111 1111 1111 or 4111111111111112, +1 (555) 123-4567"
