@@ -2,10 +2,11 @@
 
 A document rarely carries a domain label. A classifier, fitted on a table of labelled
 documents, gives each document its probable share in every domain. Then every document
-gets a rate: how often it should be read in training. The rates are the nonnegative least
-squares fit by which the expected tokens of each domain come to its target, found by
-projected gradient steps: each step sums the domains' tokens over all documents, and all
-that leaves the executors is one number per domain.
+gets a rate: how often it should be read in training. Where a document comes from is known,
+so each domain is further divided by source, and every source has a target of its own. The
+rates are the nonnegative least squares fit by which the expected tokens of each domain and
+source come to their target, found by projected gradient steps: each step sums the tokens
+over all documents, and all that leaves the executors is one number per domain and source.
 
 Everything runs in Spark expressions. The classifier is naive Bayes over the words present
 in a document. It keeps only words that are much more or less frequent in some domain than
@@ -85,54 +86,83 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tupl
     return telling, let(let(scores, exps), shares)
 
 
-def rates(found: DataFrame, weights: Mapping[str, float], tokens: float | None = None) -> Column:
-    """The rate of each row of ``found`` (n_tokens, shares), whose shares are in the order of ``weights``."""
+def rates(found: DataFrame, weights: Mapping[str, float], sources: list[float], tokens: float | None = None) -> Column:
+    """The rate of each row of ``found`` (n_tokens, shares, home).
+
+    ``shares`` are in the order of ``weights``; ``home`` is the place of the row's source in ``sources``, their weights.
+    """
     k = len(weights)
-    sums = lambda rate: found.select(*(F.sum(F.col("n_tokens") * F.col("shares")[i] * rate) for i in range(k))).first()
-    held = [x or 0.0 for x in sums(F.lit(1.0))]
-    whole = sum(weights.values()) or 1.0
-    budget = sum(h for h, w in zip(held, weights.values()) if w > 0) if tokens is None else tokens
-    aims = [budget * w / whole for w in weights.values()]
-    scale = [max(h, a, 1.0) for h, a in zip(held, aims)]
+
+    def sums(rate: Column) -> list[float]:
+        rated = found.select("home", "n_tokens", "shares", rate.alias("r"))
+        got = rated.groupBy("home").agg(*(F.sum(F.col("n_tokens") * F.col("shares")[i] * F.col("r")) for i in range(k))).collect()
+        by_home = {row[0]: row[1:] for row in got}
+        return [x or 0.0 for j in range(len(sources)) for x in by_home.get(j, [0.0] * k)]
+
+    held = sums(F.lit(1.0))
+    parts = [v * w for v in sources for w in weights.values()]
+    whole = sum(parts) or 1.0
+    wanted = list(weights.values()) * len(sources)
+    budget = sum(h for h, w in zip(held, wanted) if w > 0) if tokens is None else tokens
+    aims = [budget * p / whole for p in parts]
     steps: list[list[float]] = []
 
     def rate() -> Column:
         if not steps:
             return F.lit(1.0)
-        moves = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-        change = lambda s: sum((s[i] * F.col("shares")[i] for i in range(1, k)), s[0] * F.col("shares")[0])
+        moves = F.array(*(constant(s, "double") for s in steps))
+        change = lambda s: sum((F.get(s, F.col("home") * k + i) * F.col("shares")[i] for i in range(1, k)), F.get(s, F.col("home") * k) * F.col("shares")[0])
         return F.aggregate(moves, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - change(s)))
 
     now, moved = held, math.inf
     while len(steps) < STEPS and moved > ENOUGH * max(sum(held), 1.0):
-        steps.append([(n - a) / s for n, a, s in zip(now, aims, scale)])
-        before, now = now, [x or 0.0 for x in sums(rate())]
+        # Measured against what is there, a step takes a domain whose documents belong to it alone right to its target.
+        steps.append([(n - a) / max(h, 1.0) for n, a, h in zip(now, aims, held)])
+        before, now = now, sums(rate())
         moved = sum(abs(n - b) for n, b in zip(now, before))
-    return rate()
+    # A good document has some small share in unwanted domains too, which the fit pays for with
+    # wanted tokens; each source gets those back.
+    total = lambda values, j: sum(values[j * k + i] for i, w in enumerate(weights.values()) if w > 0)
+    scale = [total(aims, j) / n if (n := total(now, j)) > 0 else 0.0 for j in range(len(sources))]
+    return rate() * F.get(constant(scale, "double"), F.col("home"))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], key: str = "doc_id", text: str = "text", tokens: float | None = None) -> DataFrame:
-    """One row per row of ``docs``: the key, ``n_tokens``, ``shares`` (domain to probability), ``rate`` and ``copies``.
+def mix(
+    docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], key: str = "doc_id", text: str = "text", tokens: float | None = None,
+    source: str | None = None, sources: Mapping[str | None, float] | None = None,
+) -> DataFrame:
+    """One row per row of ``docs``: the key, the source if one is named, ``n_tokens``, ``shares`` (domain to probability), ``rate`` and ``copies``.
 
     ``labelled`` has (key, domain); ``weights`` gives each domain's part of the mix, and
     ``tokens`` the size of the mix (by default, as many as the corpus holds in domains with a
-    weight). ``copies`` rounds the rate up or down by a hash of the key, so that the expected
-    tokens stay the same.
+    weight). ``source`` is the column that says where a document comes from, and ``sources``
+    gives each source's part of every domain: by default all the same, and none for a source
+    it leaves out. Documents without a source are a source of their own, None. ``copies``
+    rounds the rate up or down by a hash of the key and text, so that the expected tokens stay
+    the same.
 
     A NULL or blank text has no tokens, and the shares of the labelled documents as a whole.
     Without labelled documents all domains are equally likely. Labels of unknown documents or
     domains count for nothing; rows with the same or a NULL key are judged one by one.
     """
     domains = list(weights)
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    telling, shares = posteriors(texts, labelled.toDF("key", "domain"), domains)
-    counted = texts.select("key", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("bigint").alias("n_tokens"), present(F.col("text")).alias("seen"))
-    found = counted.select("key", "n_tokens", telling.alias("telling")).select("key", "n_tokens", shares.alias("shares"))
-    found = stored(found, "shares")
-    chance = F.pmod(F.xxhash64(F.lit("copies"), "key"), F.lit(1 << 20)) / float(1 << 20)
-    rated = found.withColumn("rate", rates(found, weights, tokens))
+    origin = F.col(source).cast("string") if source else F.lit(None).cast("string")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), origin.alias("source"))
+    names = sorted((r[0] for r in texts.select("source").distinct().collect()), key=lambda n: (n is not None, n)) if source else [None]
+    parts = [1.0 if sources is None else sources.get(n, 0.0) for n in names]
+    numbers = [F.when(F.col("source").eqNullSafe(F.lit(n)), j) for j, n in enumerate(names)]
+    home = F.coalesce(*numbers, F.lit(0)).alias("home")
+
+    telling, shares = posteriors(texts.select("key", "text"), labelled.toDF("key", "domain"), domains)
+    chance = F.pmod(F.xxhash64(F.lit("copies"), "key", "text"), F.lit(1 << 20)) / float(1 << 20)
+    n_tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("bigint")
+    counted = texts.select("key", "source", home, chance.alias("chance"), n_tokens.alias("n_tokens"), present(F.col("text")).alias("seen"))
+    kept = ["key", "source", "home", "chance", "n_tokens"]
+    found = stored(counted.select(*kept, telling.alias("telling")).select(*kept, shares.alias("shares")), "shares")
+    rated = found.withColumn("rate", rates(found, weights, parts, tokens))
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
-    return rated.select(F.col("key").alias(key), "n_tokens", named.alias("shares"), "rate", F.floor(F.col("rate") + chance).cast("int").alias("copies"))
+    keys = [F.col("key").alias(key), *([F.col("source").alias(source)] if source else [])]
+    return rated.select(*keys, "n_tokens", named.alias("shares"), "rate", F.floor(F.col("rate") + F.col("chance")).cast("int").alias("copies"))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -142,6 +172,6 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's share in good, junk and toxic text, and how often it is read in a mix of good text only."""
+    """Each document's share in good, junk and toxic text, and how often it is read in a mix of as much good text from every source."""
     labels = label_domains(read_table(spark, tables_dir, "labels"))
-    return mix(read_table(spark, tables_dir, "documents"), labels, TRAINING_MIX)
+    return mix(read_table(spark, tables_dir, "documents"), labels, TRAINING_MIX, source="source")

@@ -148,6 +148,22 @@ def test_mixing_finds_domains_and_meets_targets(spark, docs, none):
     assert mixing.mix(none, labelled, {"good": 1.0, "bad": 0.0}).count() == 0
 
 
+def test_mixing_gives_every_source_its_part(spark):
+    # One source holds most of the good text, another hardly any, and some documents name none.
+    home = lambda i: "web" if i % 10 < 7 else "books" if i % 10 < 9 else None if i % 20 == 9 else "wiki"
+    texts = [(i, prose(i, 80) + (" vile nasty" if i % 4 == 0 else ""), home(i)) for i in range(1000)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    labelled = spark.createDataFrame([(i, "bad" if i % 4 == 0 else "good") for i in range(500)], "key long, domain string")
+
+    def totals(**given) -> dict:
+        rows = mixing.mix(frame, labelled, {"good": 1.0, "bad": 0.0}, tokens=60_000, source="source", **given).collect()
+        return {s: sum(r.n_tokens * r.shares["good"] * r.rate for r in rows if r.source == s) for s in ("web", "books", "wiki", None)}
+
+    assert all(abs(t - 15_000) < 300 for t in totals().values())
+    aims = {"web": 30_000, "books": 20_000, "wiki": 10_000, None: 0}
+    assert all(abs(t - aims[s]) < 300 for s, t in totals(sources={"web": 3, "books": 2, "wiki": 1}).items())
+
+
 def test_repeated_passages(docs, none):
     rows = passages.repeated_passages(docs).collect()
     texts = dict(ODD)
