@@ -42,10 +42,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as a mix of as much good text from every source reads them: junk and toxic ones go."""
     labels = mixing.label_domains(read_table(spark, tables_dir, "labels"))
-    rates = mixing.mix(docs, labels, mixing.TRAINING_MIX, source="source").groupBy("doc_id").agg(F.max("copies").alias("n"))
-    copies, name = rates.where("n > 0"), spare(docs, "_copies")
-    times = F.explode(F.sequence(F.lit(1), "n"))
-    return docs.join(copies.select("doc_id", times.alias(name)), "doc_id").select(*docs.columns)
+    rated = mixing.mix(docs, labels, mixing.TRAINING_MIX, source="source", whole=True).where("copies > 0")
+    return rated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

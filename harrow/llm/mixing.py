@@ -129,7 +129,7 @@ def rates(found: DataFrame, weights: Mapping[str, float], sources: list[float],
 
 def mix(
     docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], key: str = "doc_id", text: str = "text", tokens: float | None = None,
-    source: str | None = None, sources: Mapping[str | None, float] | None = None,
+    source: str | None = None, sources: Mapping[str | None, float] | None = None, whole: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: the key, the source if one is named, ``n_tokens``, ``shares`` (domain to probability), ``rate`` and ``copies``.
 
@@ -139,7 +139,7 @@ def mix(
     gives each source's part of every domain: by default all the same, and none for a source
     it leaves out. Documents without a source are a source of their own, None. ``copies``
     rounds the rate up or down by a hash of the key and text, so that the expected tokens stay
-    the same.
+    the same. With ``whole``, each row also has ``row``, a struct of all columns of ``docs``.
 
     A NULL or blank text has no tokens, and the shares of the labelled documents as a whole.
     Without labelled documents all domains are equally likely. Labels of unknown documents or
@@ -147,7 +147,8 @@ def mix(
     """
     domains = list(weights)
     origin = F.col(source).cast("string") if source else F.lit(None).cast("string")
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), origin.alias("source"))
+    carried, rest = ([F.struct(*docs.columns).alias("row")], ["row"]) if whole else ([], [])
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), origin.alias("source"), *carried)
     names = sorted((r[0] for r in texts.select("source").distinct().collect()), key=lambda n: (n is not None, n)) if source else [None]
     parts = [1.0 if sources is None else sources.get(n, 0.0) for n in names]
     numbers = [F.when(F.col("source").eqNullSafe(F.lit(n)), j) for j, n in enumerate(names)]
@@ -156,13 +157,13 @@ def mix(
     telling, shares = posteriors(texts.select("key", "text"), labelled.toDF("key", "domain"), domains)
     chance = F.pmod(F.xxhash64(F.lit("copies"), "key", "text"), F.lit(1 << 20)) / float(1 << 20)
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("bigint")
-    counted = texts.select("key", "source", home, chance.alias("chance"), n_tokens.alias("n_tokens"), present(F.col("text")).alias("seen"))
-    kept = ["key", "source", "home", "chance", "n_tokens"]
+    counted = texts.select("key", "source", home, chance.alias("chance"), n_tokens.alias("n_tokens"), present(F.col("text")).alias("seen"), *rest)
+    kept = ["key", "source", "home", "chance", "n_tokens", *rest]
     found = stored(counted.select(*kept, telling.alias("telling")).select(*kept, shares.alias("shares")), "shares")
     rated = found.withColumn("rate", rates(found, weights, parts, tokens))
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
     keys = [F.col("key").alias(key), *([F.col("source").alias(source)] if source else [])]
-    return rated.select(*keys, "n_tokens", named.alias("shares"), "rate", F.floor(F.col("rate") + F.col("chance")).cast("int").alias("copies"))
+    return rated.select(*keys, "n_tokens", named.alias("shares"), "rate", F.floor(F.col("rate") + F.col("chance")).cast("int").alias("copies"), *rest)
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from harrow.llm import idfile, linedup, mixing, neardup, packing, passages, privacy, quality, vectors, warc
 from harrow.llm.tokens import encoder, vocabulary
 from harrow.session import scratch
@@ -164,6 +165,15 @@ def test_mixing_gives_every_source_its_part(spark):
     assert all(abs(t - aims[s]) < 300 for s, t in totals(sources={"web": 3, "books": 2, "wiki": 1}).items())
 
 
+def test_mixing_keeps_good_documents_without_a_key(spark, tmp_out):
+    spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_out}/labels.parquet")
+    texts = [(i if i < 20 else None, prose(i, 80), "web") for i in range(40)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    rows = corpus_pipeline.mixed(spark, frame, tmp_out)
+    assert rows.columns == frame.columns
+    assert {r.text for r in rows.where("doc_id is null").collect()} >= {t for i, t, _ in texts if i is None}
+
+
 def test_repeated_passages(docs, none):
     rows = passages.repeated_passages(docs).collect()
     texts = dict(ODD)
