@@ -39,7 +39,7 @@ TRAINING_MIX = {"good": 1.0, "junk": 0.0, "toxic": 0.0}
 
 def constant(values: list, kind: str) -> Column:
     """A constant array of numbers, folded once when the query is planned."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+    return (F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()).cast(f"array<{kind}>")
 
 
 def present(text: Column) -> Column:

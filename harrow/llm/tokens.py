@@ -35,14 +35,13 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Ids of texts as little-endian unsigned 32-bit integers; special-token strings count as ordinary text."""
+    """Ids of texts as little-endian unsigned 32-bit integers; a special token written out in a text gets its own id."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:

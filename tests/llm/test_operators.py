@@ -9,10 +9,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from harrow.llm import idfile, linedup, mixing, neardup, packing, passages, privacy, quality, vectors, warc
-from harrow.llm.tokens import encoder, vocabulary
+from harrow.llm.tokens import Encoder, vocabulary
 from harrow.session import scratch
 
 SCHEMA = "doc_id long, text string, quality string, Removed_Lines string"
@@ -43,8 +44,7 @@ def none(spark):
 
 
 def ids_of(text: str | None, name: str) -> list[int]:
-    e = encoder(vocabulary(name)).tokenizer
-    return e.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_str(vocabulary(name)).encode(text or "", add_special_tokens=False).ids
 
 
 def test_quality_counts_and_verdict(spark, docs, none):
@@ -246,3 +246,19 @@ def test_archives(spark):
     empty = "file://" + scratch(spark, "test-archives").removeprefix("file://")
     warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), empty)
     assert warc.read_warc(spark, empty).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_pieces_give_the_ids_of_whole_texts(name):
+    parts = ["<|endoftext|>", "<|startoftext|>", " ", "  ", "\n", "\t", "Hello", "wor'ld", "é", "12", "<|", "|>", "\r\n", " \n", "\x1c", "."]
+    draw, whole, pieces = random.Random(4), Tokenizer.from_str(vocabulary(name)), Encoder(vocabulary(name))
+    for _ in range(2000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 9)))
+        assert np.frombuffer(pieces.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_pipeline_on_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert mixing.mixed_documents(spark, str(tmp_path)).count() == 0
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
