@@ -39,8 +39,8 @@ def is_header(clean_line, marker: str = "exchange") -> Column:
 
 def _unquote(f: Column) -> Column:
     """A field wrapped in double quotes loses them; doubled quotes inside become one."""
-    inner = F.regexp_extract(f, r'^"(.*)"$', 1)
-    return F.when(f.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    inner = F.regexp_extract(f, r'^"(.*)"\z', 1)
+    return F.when(f.rlike(r'^".*"\z'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def parse_price_lines(lines: DataFrame, line_col: str = "line", marker: str = "exchange") -> DataFrame:
@@ -50,7 +50,9 @@ def parse_price_lines(lines: DataFrame, line_col: str = "line", marker: str = "e
     expressions, so the whole check runs inside one code-generated stage.
     """
     clean = strip_cr(F.col(line_col))
-    fields = F.transform(F.split(clean, _COMMA_OUTSIDE_QUOTES, -1), _unquote)
+    # Telling commas apart takes longer the more follow each one; most lines have no quotes.
+    split = F.when(F.contains(clean, F.lit('"')), F.split(clean, _COMMA_OUTSIDE_QUOTES, -1)).otherwise(F.split(clean, ",", -1))
+    fields = F.transform(split, _unquote)
     f = [F.get(F.col("_f"), i) for i in range(9)]
     prices = [f[3], f[4], f[5], f[6], f[8]]
     bad_price = F.lit(False)

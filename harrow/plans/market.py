@@ -356,6 +356,8 @@ def close_series_sequence_file(spark: SparkSession, root: str) -> DataFrame:
 # Dividends
 
 
+CHANGE_SCHEMA = "symbol string, ex_date date, change double"
+
 DIVIDEND_CHANGES_SQL = f"WITH RECURSIVE {DIVIDEND_CHANGES_CTE_SQL} SELECT symbol, ex_date, change FROM changes"
 
 
@@ -372,7 +374,7 @@ def run_dividend_changes(spark: SparkSession, root: str, out: str, mode: str = "
 def dividend_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each dividend change from the last reported level, written as text and read back."""
     out = run_dividend_changes(spark, root, scratch(spark, "dividend_changes"))
-    return read_delimited(spark, out, "symbol string, ex_date date, change double", sep="\t")
+    return read_delimited(spark, out, CHANGE_SCHEMA, sep="\t")
 
 
 DIVIDEND_CHANGES_WITH_CLOSE_SQL = f"""WITH RECURSIVE {DIVIDEND_CHANGES_CTE_SQL}, {CURRENT_BARS_SQL}
@@ -394,7 +396,7 @@ def dividend_change_shards(spark: SparkSession, root: str, n: int = 3, base: int
     out = scratch(spark, "dividend_change_shards")
     sharded = _changes(spark, root).withColumn("shard", first_letter_shard("symbol", n, base))
     sinks.write_sharded(sharded, "shard", out, sort=("symbol", "ex_date"))
-    return spark.read.parquet(out).select("symbol", "ex_date", "change", F.col("shard").cast("int"))
+    return spark.read.schema(f"{CHANGE_SCHEMA}, shard int").parquet(out)
 
 
 DIVIDEND_CHANGES_ROUTED_SQL = f"""WITH RECURSIVE {DIVIDEND_CHANGES_CTE_SQL}
@@ -407,7 +409,7 @@ def dividend_changes_routed(spark: SparkSession, root: str) -> DataFrame:
     changes = _changes(spark, root)
     routed = changes.withColumn("route", F.when(F.col("change") > 0, "pos").when(F.col("change") < 0, "neg"))
     sinks.write_routed(routed, "route", out)
-    return spark.read.parquet(out).select("route", "symbol", "ex_date", "change")
+    return spark.read.schema(f"{CHANGE_SCHEMA}, route string").parquet(out).select("route", "symbol", "ex_date", "change")
 
 
 DIVIDEND_CLOSE_JOIN_SQL = f"""WITH {LATEST_DIVIDENDS_SQL}, {CURRENT_BARS_SQL}

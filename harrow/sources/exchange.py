@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 TEXT = "org.apache.hadoop.io.Text"
 DOUBLE = "org.apache.hadoop.io.DoubleWritable"
+SEQUENCE_OUTPUT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
 
 
 def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value") -> None:
-    """Write ``(key string, value double)`` rows as Text/DoubleWritable records."""
+    """Write ``(key string, value double)`` rows as Text/DoubleWritable records; no rows give an empty dataset."""
     pairs = df.select(key, value).rdd.map(lambda r: (r[0], float(r[1])))
-    pairs.saveAsSequenceFile(path)
+    pairs.saveAsHadoopFile(path, SEQUENCE_OUTPUT, keyClass=TEXT, valueClass=DOUBLE)
 
 
 def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:

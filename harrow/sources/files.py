@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harrow.session import settings
 
 # Fixed schemas of the delimited inputs, by field position.
 PRICE_SCHEMA = (
@@ -41,18 +42,8 @@ def small_file_splits(spark: SparkSession, split_bytes: int = 50_000):
     ``spark.sql.files.maxPartitionBytes`` and ``spark.sql.files.openCostInBytes``; the
     job's action must run inside the block. The previous values come back afterwards.
     """
-    keys = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"}
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"}):
         yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
 
 
 def read_small_files(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:

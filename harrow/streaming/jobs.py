@@ -70,20 +70,25 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     return write
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows written per batch, with their ``batch`` number, one finished attempt per batch.
 
     Finished attempts of one batch hold the same rows (a batch reruns on the same input and
     state), so the first in name order stands for the batch. An attempt counts as finished
     when the marker that Spark writes at the end of a committed write is there; a half-written
-    one is never read.
+    one is never read. Tables whose batches are partitioned further need their ``schema``:
+    a batch without rows has no file that tells it.
     """
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/attempt=*/_SUCCESS")
     done = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []
     first: dict[str, str] = {}
     for attempt in sorted(status.getPath().getParent().toString() for status in done):
         first.setdefault(attempt.rpartition("/")[0], attempt)
-    return spark.read.option("basePath", path).parquet(*first.values()).drop("attempt")
+    if schema is None:
+        return spark.read.option("basePath", path).parquet(*first.values()).drop("attempt")
+    if not first:
+        return spark.createDataFrame([], f"{schema}, batch int")
+    return spark.read.schema(f"{schema}, batch int").option("basePath", path).parquet(*first.values()).drop("attempt")
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -115,13 +120,13 @@ def ingest_price_drops(spark: SparkSession, source: str, out: str, checkpoint: s
 
 def read_price_table(spark: SparkSession, out: str) -> DataFrame:
     """Typed bars of every valid line ingested so far."""
-    rows = read_batches(spark, out)
+    rows = read_batches(spark, out, ingest.STORED_LINE_SCHEMA)
     return rows.where(F.col("kind") == "valid").select(*ingest.BAR_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Rejected lines ingested so far, with their reason."""
-    rows = read_batches(spark, out)
+    rows = read_batches(spark, out, ingest.STORED_LINE_SCHEMA)
     return rows.where(F.col("kind") == "invalid").select("line_id", "file_name", "line", "reason")
 
 
@@ -203,6 +208,7 @@ def upsert_quotes(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 PAYOUT_SCHEMA = "pay_id bigint, exchange string, symbol string, ex_date date, dividend double, recorded_at timestamp_ntz"
+LOGGED_SCHEMA = f"{PAYOUT_SCHEMA}, bucket int"
 
 
 def track_dividend_changes(spark: SparkSession, source: str, state: str, checkpoint: str,
@@ -223,7 +229,7 @@ def track_dividend_changes(spark: SparkSession, source: str, state: str, checkpo
         df = df.withColumn("bucket", bucket)
         df.write.partitionBy("bucket").parquet(batch_path(f"{state}/payouts", batch_id))
         touched_buckets = [r[0] for r in df.select("bucket").distinct().collect()]
-        logged = read_batches(spark, f"{state}/payouts").where(
+        logged = read_batches(spark, f"{state}/payouts", LOGGED_SCHEMA).where(
             F.col("bucket").isin(*touched_buckets) & (F.col("batch") <= batch_id)
         )
         history = logged.join(df.select("symbol").distinct(), "symbol", "left_semi")
@@ -235,7 +241,7 @@ def track_dividend_changes(spark: SparkSession, source: str, state: str, checkpo
 
 def read_dividend_changes(spark: SparkSession, state: str) -> DataFrame:
     """Current change series: for each symbol, the rows of the latest batch that recomputed it."""
-    changes = read_batches(spark, f"{state}/changes")
-    logged = read_batches(spark, f"{state}/payouts")
+    changes = read_batches(spark, f"{state}/changes", "symbol string, ex_date date, change double")
+    logged = read_batches(spark, f"{state}/payouts", LOGGED_SCHEMA)
     latest = logged.groupBy("symbol").agg(F.max("batch").alias("batch"))
     return changes.join(latest, ["symbol", "batch"], "left_semi").select("symbol", "ex_date", "change")
