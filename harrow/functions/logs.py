@@ -41,3 +41,10 @@ def stamp_time(line="line") -> Column:
     fields = [day.substr(1, 4), day.substr(6, 2), day.substr(9, 2), clock.substr(1, 2), clock.substr(4, 2), clock.substr(7, 2)]
     y, mo, d, h, mi, sec = (f.cast("int") for f in fields)
     return F.when(is_stamped(line), F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))
+
+
+def stamp_millis(line="line") -> Column:
+    """Event time of a stamped line in milliseconds of wall-clock time since 1970; NULL where ``stamp_time`` is."""
+    fraction = F.regexp_extract(_col(line), STAMP_PATTERN, 2).substr(10, 3).cast("bigint")
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), stamp_time(line))
+    return seconds * 1000 + fraction

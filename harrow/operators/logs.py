@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harrow.functions.logs import stamp_day, stamp_level, stamp_time
+from harrow.functions.logs import stamp_day, stamp_level, stamp_millis, stamp_time
 
 
 def log_search(lines: DataFrame, needle: str = "disk", line: str = "line", keep: tuple[str, ...] = ("log_id",)) -> DataFrame:
@@ -69,3 +69,19 @@ def error_windows(lines: DataFrame, minutes: int = 10, line: str = "line", host:
         .agg(F.count(F.lit(1)).alias("errors"))
         .select(host, F.col("w.start").cast("timestamp_ntz").alias("window_start"), "errors")
     )
+
+
+def host_silences(lines: DataFrame, minutes: int = 60, line: str = "line", host: str = "host") -> DataFrame:
+    """(host, silent_from, silent_until): neighbouring stamp times of a host more than ``minutes`` apart.
+
+    Two lines within the same stretch of ``minutes`` are never that far apart, so only the
+    first and last time of each stretch can border a silence. These are found map-side.
+    What is compared per host then grows with the calendar, however many lines it writes.
+    """
+    length = minutes * 60_000
+    times = lines.select(host, stamp_millis(F.col(line)).alias("at")).where("at IS NOT NULL")
+    stretches = times.groupBy(host, F.floor(F.col("at") / length).alias("stretch")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    before = F.lag("last").over(Window.partitionBy(host).orderBy("stretch"))
+    instant = lambda at: F.timestamp_add("MILLISECOND", F.col(at), F.lit("1970-01-01").cast("timestamp_ntz"))
+    gaps = stretches.select(host, before.alias("before"), "first").where(F.col("first") - F.col("before") > length)
+    return gaps.select(host, instant("before").alias("silent_from"), instant("first").alias("silent_until"))

@@ -240,3 +240,26 @@ def dividend_changes(
         .select(key, F.inline(F.aggregate("_vals", init, fold)["rows"]))
     )
     return simple.unionByName(drift)
+
+
+def total_return(closes: DataFrame, dividends: DataFrame, key: str = "symbol", order: str = "trade_date",
+                 paid: str = "ex_date", close: str = "close", dividend: str = "dividend") -> DataFrame:
+    """(key, order, total_return): growth of one unit invested on a series' first day, dividends reinvested.
+
+    The series is the days with a value above 0. A dividend is paid on the first series day on
+    or after its own day; several paid on one day add up. Those paid on the first day or after
+    the last don't count. A payment multiplies the holding by ``1 + dividend / close``, so the
+    return is the growth of the close times the product of these factors. Both inputs go into
+    one window per series, with the dividends of a day ahead of its close.
+    """
+    days = closes.where(F.col(close) > 0).select(key, F.col(order).alias("_day"), F.col(close).cast("double").alias("_close"))
+    paying = dividends.select(key, F.col(paid).alias("_day"), F.col(dividend).alias("_dividend"))
+    events = days.unionByName(paying, allowMissingColumns=True)
+    until = Window.partitionBy(key).orderBy("_day", F.col("_close").isNotNull())
+    # Dividends and the close that follows them come after the same number of closes.
+    counted = events.withColumn("_n", F.count("_close").over(until.rowsBetween(Window.unboundedPreceding, -1)))
+    payment = F.coalesce(F.sum("_dividend").over(Window.partitionBy(key, "_n")), F.lit(0.0))
+    series = counted.withColumn("_factor", F.when(F.col("_n") > 0, 1 + payment / F.col("_close")).otherwise(1.0)).where("_close IS NOT NULL")
+    so_far = Window.partitionBy(key).orderBy("_n").rowsBetween(Window.unboundedPreceding, 0)
+    growth = F.col("_close") / F.first("_close").over(so_far) * F.product("_factor").over(so_far)
+    return series.select(key, F.col("_day").alias(order), growth.alias("total_return"))

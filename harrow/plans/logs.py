@@ -112,3 +112,24 @@ def log_late_lines(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("host", "file_day")
         .agg(F.count(F.lit(1)).alias("late_lines"), F.max(F.datediff("file_day", day)).alias("max_days_late"))
     )
+
+
+LOG_HOST_SILENCES_SQL = """
+WITH t AS (
+  SELECT DISTINCT host, TRY_STRPTIME(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') AS ts FROM daemon_logs
+  WHERE regexp_matches(line, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} (INFO|WARN|ERROR|DEBUG|FATAL)( |$)')
+)
+SELECT host, before AS silent_from, ts AS silent_until
+FROM (SELECT host, ts, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS before FROM t WHERE ts IS NOT NULL)
+WHERE ts - before > INTERVAL 60 MINUTE"""
+
+
+def log_host_silences(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """(host, silent_from, silent_until): times of more than ``minutes`` in which a host wrote no stamped line, to spot outages."""
+    return logs.host_silences(read_table(spark, root, "daemon_logs", ["host", "line"]), minutes)
+
+
+def run_log_host_silences(spark: SparkSession, root: str, out: str, minutes: int = 60, mode: str = "errorifexists") -> str:
+    """Standalone job: write ``host TAB from TAB until`` lines to ``out``."""
+    sinks.write_delimited(log_host_silences(spark, root, minutes), out, "\t", mode)
+    return out

@@ -448,52 +448,121 @@ def run_dividend_day_closes(spark: SparkSession, root: str, out: str, symbol: st
     return out
 
 
+TOTAL_RETURN_INDEX_SQL = f"""WITH {LATEST_DIVIDENDS_SQL}, {CURRENT_BARS_SQL},
+days AS (
+  SELECT symbol, trade_date, close, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS n,
+         lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS before
+  FROM bars WHERE close > 0
+), paid AS (
+  SELECT symbol, trade_date, sum(dividend) AS dividend
+  FROM (SELECT d.symbol, d.dividend, b.trade_date FROM dividends d ASOF JOIN days b ON b.symbol = d.symbol AND d.ex_date <= b.trade_date)
+  GROUP BY ALL
+)
+SELECT symbol, trade_date,
+       product(CASE WHEN n = 1 THEN 1.0 ELSE (close + coalesce(dividend, 0)) / before END) OVER (PARTITION BY symbol ORDER BY trade_date) AS total_return
+FROM days LEFT JOIN paid USING (symbol, trade_date)"""
+
+
+def total_return_index(spark: SparkSession, root: str) -> DataFrame:
+    """(symbol, trade_date, total_return): growth of one unit invested in each symbol with its dividends reinvested."""
+    payouts = read_table(spark, root, "payouts", ["pay_id", "symbol", "ex_date", "dividend"])
+    return series.total_return(_closes(spark, root), series.latest_dividends(payouts))
+
+
+def run_total_return_index(spark: SparkSession, root: str, out: str, symbol: str | None = None, mode: str = "errorifexists") -> str:
+    """Standalone job: write ``symbol TAB date TAB total_return`` lines to ``out``."""
+    sinks.write_delimited(series.filter_symbol(total_return_index(spark, root), symbol), out, "\t", mode)
+    return out
+
+
+PAYOUT_KEY, QUOTE_KEY, KEY_TYPES = ["symbol", "ex_date"], ["symbol", "trade_date"], ["string", "date"]
+
+
+def _filter_size(keys: DataFrame, fpp: float) -> tuple[int, int]:
+    """Bits and bits per key of a filter over ``keys``.
+
+    The key count only sizes the filter: a HyperLogLog estimate (2% error, plus a 5%
+    margin) needs no shuffle of the keys themselves.
+    """
+    estimate = keys.agg(F.approx_count_distinct(F.struct(*keys.columns), 0.02)).first()[0]
+    return bloom.bloom_size(math.ceil(estimate * 1.05) + 1, fpp)
+
+
 def _payout_filter(spark: SparkSession, root: str, fpp: float = 0.01) -> bloom.BloomFilter:
-    keys = read_table(spark, root, "payouts", ["symbol", "ex_date"])
-    # The key count only sizes the filter: a HyperLogLog estimate (2% error, plus a 5%
-    # margin) needs no shuffle of the keys themselves.
-    estimate = keys.agg(F.approx_count_distinct(F.struct("symbol", "ex_date"), 0.02)).first()[0]
-    m, k = bloom.bloom_size(math.ceil(estimate * 1.05) + 1, fpp)
-    built = bloom.bloom_build(keys, ["symbol", "ex_date"], m, k, types=["string", "date"])
+    keys = read_table(spark, root, "payouts", PAYOUT_KEY)
+    built = bloom.bloom_build(keys, PAYOUT_KEY, *_filter_size(keys, fpp), types=KEY_TYPES)
     return bloom.bloom_save(built, scratch(spark, "dividend_filter"))
 
 
+def _passing_closes(spark: SparkSession, root: str, f: bloom.BloomFilter) -> DataFrame:
+    """Closes whose key passes; raw loads are probed, so only those that pass are shuffled into bars."""
+    loads = read_table(spark, root, "quotes", [*QUOTE_KEY, "close", "loaded_at"]).where("close IS NOT NULL")
+    passing = bloom.bloom_probe(loads, f, QUOTE_KEY, KEY_TYPES)
+    return series.current_bars(passing, measures=("close",), carry=()).select(*QUOTE_KEY, "close")
+
+
 def bloom_filter_build(spark: SparkSession, root: str, fpp: float = 0.01) -> DataFrame:
-    """Membership filter of payout (symbol, ex_date) keys, saved for reuse: (word, bits, m, k)."""
+    """Membership filter of payout (symbol, ex_date) keys, saved for reuse: (block, words, m, k)."""
     f = _payout_filter(spark, root, fpp)
-    return f.words.select("word", "bits", F.lit(f.m).alias("m"), F.lit(f.k).alias("k"))
+    return f.blocks.select("block", "words", F.lit(f.m).alias("m"), F.lit(f.k).alias("k"))
+
+
+def bloom_filter_merge(spark: SparkSession, root: str, fpp: float = 0.01) -> DataFrame:
+    """Whether filters of two halves of the payout keys, merged, equal the filter of all keys.
+
+    One row: the number of keys in all and per half, the size of each filter, the bits set
+    in the merged one, how many of its bits differ from the whole one, and how many keys it
+    misses; the last two must be 0. Halves are chosen by hash, but for the first and the last
+    key, which always go to different ones.
+    """
+    keys = read_table(spark, root, "payouts", PAYOUT_KEY).distinct()
+    key = F.struct(*PAYOUT_KEY)
+    end = lambda which: keys.select(which(key)).scalar()
+    first = F.when(key == end(F.min), True).when(key == end(F.max), False).otherwise(F.xxhash64(*PAYOUT_KEY) % 2 == 0)
+    path = scratch(spark, "payout_keys")
+    keys.select(*PAYOUT_KEY, first.alias("first")).write.parquet(path)
+    keys = spark.read.parquet(path)
+
+    m, k = _filter_size(keys.select(*PAYOUT_KEY), fpp)
+    built = lambda rows, name: bloom.bloom_save(bloom.bloom_build(rows, PAYOUT_KEY, m, k), scratch(spark, name))
+    halves = [built(keys.where(half), "half_filter") for half in ("first", "NOT first")]
+    merged = bloom.bloom_merge(*halves)
+    count = lambda c, name: F.count(F.when(c, 1)).alias(name)
+    numbers = keys.agg(F.count(F.lit(1)).alias("keys"), count(F.col("first"), "first_keys"), count(~F.col("first"), "second_keys"))
+    found = bloom.bloom_probe(keys, merged, PAYOUT_KEY).select(F.count(F.lit(1))).scalar()
+    compared = bloom.differing_bits(merged, built(keys, "whole_filter")).select(F.struct("set_bits", "differing_bits")).scalar()
+    return numbers.select(
+        "keys", "first_keys", "second_keys", F.lit(merged.m).cast("bigint").alias("filter_bits"), compared["set_bits"].alias("set_bits"),
+        compared["differing_bits"].alias("differing_bits"), (F.col("keys") - found).alias("missed_keys"),
+    )
 
 
 def bloom_probe_closes(spark: SparkSession, root: str, fpp: float = 0.01) -> DataFrame:
     """Closes whose (symbol, date) passes the saved dividend filter: no misses, few extras."""
-    f = _payout_filter(spark, root, fpp)
-    return bloom.bloom_probe(_closes(spark, root), f, ["symbol", "trade_date"], types=["string", "date"])
+    return _passing_closes(spark, root, _payout_filter(spark, root, fpp))
 
 
 def bloom_false_positive_keys(spark: SparkSession, root: str, fpp: float = 0.01) -> DataFrame:
-    """Distinct bar keys (symbol, trade_date) that pass the dividend filter but have no payout row."""
+    """Distinct keys of closes (symbol, trade_date) that pass the dividend filter but have no payout row."""
     f = _payout_filter(spark, root, fpp)
-    payouts = read_table(spark, root, "payouts", ["symbol", "ex_date"])
-    return bloom.bloom_false_positives(
-        _closes(spark, root), payouts, ["symbol", "trade_date"], ["symbol", "ex_date"], f, types=["string", "date"]
-    )
+    closes = read_table(spark, root, "quotes", [*QUOTE_KEY, "close"]).where("close IS NOT NULL")
+    payouts = read_table(spark, root, "payouts", PAYOUT_KEY)
+    return bloom.bloom_false_positives(closes, payouts, QUOTE_KEY, PAYOUT_KEY, f, types=KEY_TYPES)
 
 
 def dividend_day_closes_bloom(spark: SparkSession, root: str, fpp: float = 0.01) -> DataFrame:
-    """Exact dividend-day closes with the saved filter pruning bars before the semi join.
+    """Exact dividend-day closes with the saved filter pruning raw loads before any shuffle.
 
     The number of filter-passing keys without a payout is counted and saved as
     ``false_positives`` in the ``_report`` folder beside the result.
     """
-    f = _payout_filter(spark, root, fpp)
-    payouts = read_table(spark, root, "payouts", ["symbol", "ex_date"])
-    closes = _closes(spark, root)
-    keys, types = ["symbol", "trade_date"], ["string", "date"]
-    out = scratch(spark, "dividend_day_closes_bloom")
-    bloom.bloom_semi_join(closes, payouts, keys, ["symbol", "ex_date"], f, types=types).write.parquet(out)
-    misses = bloom.bloom_false_positives(closes, payouts, keys, ["symbol", "ex_date"], f, types=types)
-    misses.agg(F.count(F.lit(1)).alias("false_positives")).write.json(f"{out}/_report")
-    return spark.read.parquet(out)
+    payouts = read_table(spark, root, "payouts", [F.col("symbol"), F.col("ex_date").alias("trade_date")]).distinct()
+    paid = _passing_closes(spark, root, _payout_filter(spark, root, fpp)).join(payouts.withColumn("paid", F.lit(True)), QUOTE_KEY, "left")
+    base = scratch(spark, "dividend_day_closes_bloom")
+    paid.write.parquet(f"{base}/passing")
+    passing = spark.read.parquet(f"{base}/passing")
+    passing.where("paid IS NULL").agg(F.count(F.lit(1)).alias("false_positives")).write.json(f"{base}/_report")
+    return passing.where("paid").select(*QUOTE_KEY, "close")
 
 
 QUOTE_LOAD_DELAYS_SQL = """

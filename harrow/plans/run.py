@@ -22,12 +22,14 @@ JOBS = {
     "on_balance_volume": market.run_on_balance_volume,
     "peak_close_window": market.run_peak_close_window,
     "dividend_changes": market.run_dividend_changes,
+    "total_return_index": market.run_total_return_index,
     "dividend_close_join": market.run_dividend_close_join,
     "dividend_day_closes": market.run_dividend_day_closes,
     "word_count": text.run_word_count,
     "grep_token_count": text.run_grep_token_count,
     "inverted_index": text.run_inverted_index,
     "log_search": logs.run_log_search,
+    "log_host_silences": logs.run_log_host_silences,
     "tf_idf": mail.run_tf_idf,
     "state_average": tables.run_state_average,
     "population_totals": tables.run_population_totals,

@@ -72,13 +72,21 @@ def test_bloom_queries_keep_members_and_few_extras(spark, root):
 def test_bloom_filter_holds_every_payout_key(spark, root):
     from harrow.operators import bloom
 
-    words = market_jobs.bloom_filter_build(spark, root)
-    (m, k) = words.select("m", "k").first()
+    blocks = market_jobs.bloom_filter_build(spark, root)
+    (m, k) = blocks.select("m", "k").first()
     keys = spark.read.parquet(f"{root}/payouts.parquet").select("symbol", "ex_date").distinct()
-    f = bloom.BloomFilter(words.select("word", "bits"), m, k)
+    f = bloom.BloomFilter(blocks.select("block", "words"), m, k)
     assert bloom.bloom_probe(keys, f, ["symbol", "ex_date"], types=["string", "date"]).count() == keys.count()
 
 
+def test_merged_halves_equal_the_whole_filter(spark, root):
+    (row,) = market_jobs.bloom_filter_merge(spark, root).collect()
+    assert row["keys"] == spark.read.parquet(f"{root}/payouts.parquet").select("symbol", "ex_date").distinct().count()
+    assert row["first_keys"] + row["second_keys"] == row["keys"] and min(row["first_keys"], row["second_keys"]) > 0
+    assert 0 < row["set_bits"] <= row["filter_bits"] * 2 / 3
+    assert (row["differing_bits"], row["missed_keys"]) == (0, 0)
+
+
 def _model_lines(lines):
     kinds = {r["line_id"]: model_kind(r["line"]) for r in lines}
     valid = []

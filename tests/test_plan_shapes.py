@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from harrow.operators import bloom, logs, series, terms, text
+from harrow.plans import market
+from harrow.session import settings
 
 
 def plan_of(df) -> str:
@@ -68,5 +70,19 @@ def test_bloom_probe_does_not_shuffle_probed_side(spark):
     probe = spark.range(1000).select(F.col("id").cast("string").alias("k"))
     f = bloom.bloom_build(keys, ["k"], 1024, 3)
     plan = plan_of(bloom.bloom_probe(probe, f, ["k"]))
-    assert plan.count("BroadcastHashJoin") == 3
+    assert plan.count("BroadcastHashJoin") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_large_bloom_filter_is_not_broadcast(spark):
+    keys = spark.range(100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(bloom.bloom_probe(keys, bloom.bloom_build(keys, ["id"], 1024, 3), ["id"]))
+    assert plan.count("SortMergeJoin") == 1 and "Broadcast" not in plan
+
+
+def test_loads_are_probed_before_bars_are_resolved(spark, data_dir):
+    plan = plan_of(market.bloom_probe_closes(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("hashpartitioning") == 2
+    # A plan is printed from its result down to its scans.
+    assert plan.index("BroadcastHashJoin") > plan.rindex("hashpartitioning")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from harrow.operators import series
@@ -143,3 +144,27 @@ def test_signal_panel_average_starts_at_size(spark):
     )
     got = sorted(rows(panel, "trade_date", "average50"))
     assert [a for _, a in got] == [None, None, 2.0, 3.0, 4.0]
+
+
+def test_total_return_matches_a_plain_loop(spark):
+    rng = random.Random(8)
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    closes = [(f"S{s}", day(d), rng.choice([0.0, 5.0, 10.0, 11.0, 12.5])) for s in range(20) for d in range(40) if rng.random() < 0.6]
+    paid = [(f"S{s}", day(d), rng.choice([0.0, 0.5, 1.0])) for s in range(22) for d in range(-2, 45) if rng.random() < 0.3]
+    expected = []
+    for symbol in {c[0] for c in closes}:
+        line, value = sorted((d, c) for s, d, c in closes if s == symbol and c > 0), 1.0
+        for i, (d, c) in enumerate(line):
+            if i:
+                before, close = line[i - 1]
+                value *= (c + sum(x for s, e, x in paid if s == symbol and before < e <= d)) / close
+            expected.append((symbol, d, pytest.approx(value)))
+    closes = spark.createDataFrame(closes, "symbol string, trade_date date, close double")
+    paid = spark.createDataFrame(paid, "symbol string, ex_date date, dividend double")
+    assert rows(series.total_return(closes, paid)) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_total_return_of_the_third_day(spark):
+    closes = spark.createDataFrame([("A", dt.date(2024, 1, d), c) for d, c in ((1, 10.0), (2, 11.0), (5, 11.0))], "symbol string, trade_date date, close double")
+    paid = spark.createDataFrame([("A", dt.date(2024, 1, 3), 1.0)], "symbol string, ex_date date, dividend double")
+    assert [r[2] for r in rows(series.total_return(closes, paid))] == pytest.approx([1.0, 1.1, 1.2])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from harrow.operators import bloom, joins, layout, tables
@@ -108,7 +109,26 @@ def test_bloom_merge_equals_whole(spark):
     whole = bloom.bloom_build(df, ["k"], 1024, 3)
     a = bloom.bloom_build(df.where("id < 200"), ["k"], 1024, 3)
     b = bloom.bloom_build(df.where("id >= 200"), ["k"], 1024, 3)
-    assert rows(bloom.bloom_merge(a, b).words) == rows(whole.words)
+    merged = bloom.bloom_merge(a, b)
+    assert rows(merged.blocks) == rows(whole.blocks)
+    assert bloom.differing_bits(merged, whole).first()["differing_bits"] == 0
+    part = bloom.differing_bits(a, whole).first()
+    assert part["set_bits"] + part["differing_bits"] == bloom.differing_bits(whole, a).first()["set_bits"]
+
+
+@pytest.mark.parametrize("fpp", [0.1, 0.01, 0.001])
+def test_bloom_filter_keeps_its_false_positive_rate(spark, fpp):
+    keys = spark.range(50_000).withColumn("none", F.lit(None).cast("bigint"))
+    m, k = bloom.bloom_size(50_000, fpp)
+    passing = lambda ids: bloom.bloom_probe(ids, bloom.bloom_build(keys, ["id"], m, k), ["id"]).count()
+    assert passing(keys) == 50_000
+    assert passing(spark.range(1_000_000, 1_200_000)) <= 1.15 * fpp * 200_000
+    assert bloom.bloom_probe(keys, bloom.bloom_build(keys, ["none"], m, k), ["id"]).count() == 0
+
+
+def test_bloom_filters_have_no_largest_size():
+    m, k = bloom.bloom_size(10**12, 0.01)
+    assert 9 * 10**12 < m < 13 * 10**12
 
 
 def test_shard_by_initial_is_non_negative(spark):

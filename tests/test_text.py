@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 import re
 from collections import Counter
 
@@ -176,3 +178,21 @@ def test_term_postings_sorted_distinct(spark):
     got = {t: (list(f), d) for t, f, d in rows(terms.term_postings(corpus, salt=3))}
     assert got["cat"] == (["d0", "d1", "d2"], 3)
     assert got["i"] == (["d1"], 1)
+
+
+def test_silences_match_a_plain_loop(spark):
+    rng = random.Random(6)
+    start, made = dt.datetime(2024, 3, 30, 22), []  # invented log lines over a change to summer time
+    for host in ("a", "b", "c"):
+        at = start
+        for _ in range(300):
+            at += dt.timedelta(milliseconds=rng.choice([1, 59_999, 3_599_999, 3_600_000, 3_600_001, 9_000_000]))
+            made += [(host, f"{at:%Y-%m-%d %H:%M:%S},{at.microsecond // 1000:03} {rng.choice(['INFO', 'WARN'])} x: y", at)] * rng.choice([1, 1, 2])
+    lines = [m[:2] for m in made] + [("a", "2024-02-30 10:00:00,000 INFO x"), ("a", "2024-09-01 10:00:00,000 info x"), ("a", ""), ("d", made[0][1])]
+    expected = []
+    for host in ("a", "b", "c"):
+        times = sorted({at for h, _, at in made if h == host})
+        expected += [(host, a, b) for a, b in zip(times, times[1:]) if b - a > dt.timedelta(hours=1)]
+    rng.shuffle(lines)
+    frame = spark.createDataFrame(lines, "host string, line string").repartition(5)
+    assert rows(logs.host_silences(frame)) == expected
