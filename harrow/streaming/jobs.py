@@ -12,7 +12,7 @@ left off. Output is exactly-once by construction:
 
 Running counts use Spark's state store in update mode: each batch writes only the
 keys it changed, with their new totals, and readers take each key's row from the
-latest batch (``read_latest``). No watermark is set, because no line may be dropped
+latest batch (``read_latest``). Dividend levels are state of their own kind, kept per symbol. No watermark is set, because no line may be dropped
 as late; state therefore grows with the number of distinct keys.
 """
 
@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from harrow.functions.market import row_key
-from harrow.operators import ingest, logs, series, terms, text
+from harrow.operators import ingest, logs, terms, text
+from harrow.session import settings
 from harrow.sources import keyed
+from harrow.streaming.state import ROCKSDB, SERIES_SCHEMA, DividendLevels
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -208,40 +210,21 @@ def upsert_quotes(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 PAYOUT_SCHEMA = "pay_id bigint, exchange string, symbol string, ex_date date, dividend double, recorded_at timestamp_ntz"
-LOGGED_SCHEMA = f"{PAYOUT_SCHEMA}, bucket int"
 
+def track_dividend_changes(spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Report the dividend changes of the symbols that each batch touches.
 
-def track_dividend_changes(spark: SparkSession, source: str, state: str, checkpoint: str,
-                           once: bool = True, buckets: int = 64) -> StreamingQuery:
-    """Report dividend changes of the symbols each batch touches.
-
-    Payout rows are logged per batch under ``state/payouts``, partitioned by a hash
-    bucket of the symbol. For every symbol in the batch the change series is recomputed
-    from all its logged rows (a restatement or a late ex-date can change earlier
-    reports) and written under ``state/changes``; ``read_dividend_changes`` takes each
-    symbol's series from the latest batch. A batch reads only the log buckets of the
-    symbols it touched: the bucket list (at most ``buckets`` numbers) is the only thing
-    brought to the driver.
+    Spark's state store keeps every symbol's latest dividend per day, so a batch reads its own
+    rows and the state of their symbols only. A restatement or a late day can change earlier
+    reports; each touched symbol's whole series is therefore written anew to ``out``.
     """
-    bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
-
-    def apply(df: DataFrame, batch_id: int) -> None:
-        df = df.withColumn("bucket", bucket)
-        df.write.partitionBy("bucket").parquet(batch_path(f"{state}/payouts", batch_id))
-        touched_buckets = [r[0] for r in df.select("bucket").distinct().collect()]
-        logged = read_batches(spark, f"{state}/payouts", LOGGED_SCHEMA).where(
-            F.col("bucket").isin(*touched_buckets) & (F.col("batch") <= batch_id)
-        )
-        history = logged.join(df.select("symbol").distinct(), "symbol", "left_semi")
-        changes = series.dividend_changes(series.latest_dividends(history))
-        changes.write.parquet(batch_path(f"{state}/changes", batch_id))
-
-    return _start(file_stream(spark, source, PAYOUT_SCHEMA), checkpoint, once, batch=apply)
+    payouts = file_stream(spark, source, PAYOUT_SCHEMA).select("symbol", "ex_date", "pay_id", "dividend")
+    series = payouts.groupBy("symbol").transformWithState(DividendLevels(), SERIES_SCHEMA, "Update", "None")
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+        return _start(series, checkpoint, once, state_partitions, batch=batch_writer(out), mode="update")
 
 
-def read_dividend_changes(spark: SparkSession, state: str) -> DataFrame:
-    """Current change series: for each symbol, the rows of the latest batch that recomputed it."""
-    changes = read_batches(spark, f"{state}/changes", "symbol string, ex_date date, change double")
-    logged = read_batches(spark, f"{state}/payouts", LOGGED_SCHEMA)
-    latest = logged.groupBy("symbol").agg(F.max("batch").alias("batch"))
-    return changes.join(latest, ["symbol", "batch"], "left_semi").select("symbol", "ex_date", "change")
+def read_dividend_changes(spark: SparkSession, out: str) -> DataFrame:
+    """(symbol, ex_date, change): for each symbol, the series of the latest batch that touched it."""
+    return read_latest(spark, out, ["symbol"], ["changes"]).select("symbol", F.inline("changes"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-from harrow.operators import logs, text
+from harrow.operators import logs, series, text
 from harrow.streaming import jobs
 from tests.conftest import rows
 
@@ -56,6 +57,20 @@ def test_dividend_changes_stream_handles_restatement(spark, tmp_out):
     assert got == [("S", d, 0.5), ("S", d + dt.timedelta(days=90), 0.25)]
 
 
+def test_dividend_changes_stream_equals_batch(spark, tmp_out):
+    src, ckpt, out = f"{tmp_out}/src", f"{tmp_out}/ckpt", f"{tmp_out}/out"
+    rng, t = random.Random(9), dt.datetime(2020, 1, 1)
+    # Made-up payouts: days out of order, restated days, steps below the threshold, dividends of 0 and NULL.
+    payouts = [(i, "X", f"S{rng.randint(1, 12)}", dt.date(2020, 1, rng.randint(1, 28)), rng.choice([None, 0.0, 1.0, 1.0000006, 1.0000012, 2.0]), t)
+               for i in range(400)]
+    for part in (payouts[:150], payouts[150:390], payouts[390:]):
+        _append(spark, part, jobs.PAYOUT_SCHEMA, src)
+        jobs.track_dividend_changes(spark, src, out, ckpt, state_partitions=2).awaitTermination()
+    batch = series.dividend_changes(series.latest_dividends(spark.createDataFrame(payouts, jobs.PAYOUT_SCHEMA)))
+    exact = lambda df: [(s, d, round(c, 9)) for s, d, c in rows(df)]
+    assert exact(jobs.read_dividend_changes(spark, out)) == exact(batch)
+
+
 def test_rerun_batch_attempts_count_once(spark, tmp_out):
     out = f"{tmp_out}/counts"
     write = jobs.batch_writer(out)
