@@ -7,9 +7,11 @@ import datetime as dt
 import glob
 import io
 import os
+import random
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from harrow.functions.csvline import parse_price_lines
 from harrow.operators import ingest, layout
@@ -91,9 +93,10 @@ def test_keyed_upsert_sparse_put_and_idempotence(spark, tmp_out):
     puts2 = spark.createDataFrame([("k", t2, None, 6.0)], schema)
     keyed.upsert_keyed(puts2, path, "row_key", "v", ("high", "close"))
     assert rows(keyed.scan_keyed(spark, path, ("high", "close"))) == [("k", 5.0, 6.0)]
-    files_before = sorted(glob.glob(f"{path}/*.parquet"))
+    files_before = _part_files(path)
+    assert files_before
     assert keyed.upsert_keyed(puts2, path, "row_key", "v", ("high", "close")) == 0
-    assert sorted(glob.glob(f"{path}/*.parquet")) == files_before
+    assert _part_files(path) == files_before
     older = spark.createDataFrame([("k", t1, 9.0, 9.0)], schema)
     keyed.upsert_keyed(older, path, "row_key", "v", ("high", "close"))
     assert rows(keyed.scan_keyed(spark, path, ("high", "close"))) == [("k", 9.0, 6.0)]
@@ -103,6 +106,37 @@ def test_keyed_upsert_sparse_put_and_idempotence(spark, tmp_out):
     assert rows(keyed.scan_keyed(spark, path, ("high", "close"))) == [("empty", None, None), ("k", 9.0, 6.0)]
 
 
+def test_keyed_puts_match_a_plain_table(spark, tmp_out):
+    rng, cells, path = random.Random(11), {}, f"{tmp_out}/keyed"
+    schema = "row_key string, v timestamp_ntz, high double, low double"
+    for _ in range(4):
+        puts = [(f"k{rng.randint(0, 30)}", dt.datetime(2020, 1, rng.randint(1, 9)), *rng.choices([None, 1.0, 2.0, 3.0], k=2)) for _ in range(60)]
+        for key, version, *values in puts:
+            row = cells.setdefault(key, [(dt.datetime.min, None)] * 2)
+            for i, value in enumerate(values):
+                if value is not None:
+                    row[i] = max(row[i], (version, value)) if row[i][1] is not None else (version, value)
+        batch = spark.createDataFrame(puts, schema)
+        keyed.upsert_keyed(batch, path, "row_key", "v", ("high", "low"), buckets=3)
+        assert keyed.upsert_keyed(batch, path, "row_key", "v", ("high", "low")) == 0
+    expected = sorted((key, row[0][1], row[1][1]) for key, row in cells.items())
+    assert rows(keyed.scan_keyed(spark, path, ("high", "low"))) == expected
+    assert rows(keyed.scan_keyed(spark, path, ("low",))) == [(key, low) for key, _, low in expected]
+    keyed.compact_keyed(spark, path, f"{tmp_out}/compact", ("high", "low"), buckets=2)
+    assert rows(keyed.scan_keyed(spark, f"{tmp_out}/compact", ("high", "low"))) == expected
+
+
+def test_keyed_upsert_reads_touched_buckets_only(spark, tmp_out, monkeypatch):
+    path, plans = f"{tmp_out}/keyed", []
+    puts = spark.range(200).selectExpr("cast(id as string) AS k", "timestamp_ntz'2020-01-01' AS v", "1.0 AS c")
+    keyed.upsert_keyed(puts, path, "k", "v", ("c",))
+    unstored = keyed.unstored
+    monkeypatch.setattr(keyed, "unstored", lambda new, stored, cells: plans.append(stored) or unstored(new, stored, cells))
+    keyed.upsert_keyed(puts.where("k = '7'").withColumn("c", F.lit(2.0)), path, "k", "v", ("c",))
+    assert plans[0].select("_metadata.file_path").distinct().count() == 1
+    assert "PartitionFilters: [isnotnull(of16" in plans[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def _part_files(path):
     return sorted(glob.glob(f"{path}/**/part-*.parquet", recursive=True))
 
