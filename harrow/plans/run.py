@@ -15,7 +15,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from harrow.plans import logs, mail, market, tables, text
+from harrow.plans import logs, mail, market, signals, tables, text
 
 JOBS = {
     "moving_average": market.run_moving_average,
@@ -28,6 +28,7 @@ JOBS = {
     "word_count": text.run_word_count,
     "grep_token_count": text.run_grep_token_count,
     "inverted_index": text.run_inverted_index,
+    "signals_after_drops": signals.run_signals_after_drops,
     "log_search": logs.run_log_search,
     "log_host_silences": logs.run_log_host_silences,
     "tf_idf": mail.run_tf_idf,
