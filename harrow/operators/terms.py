@@ -9,7 +9,7 @@ while the join lets adaptive execution split a hot term across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harrow.functions.text import decode_utf8, mail_terms, split_lines
@@ -51,9 +51,13 @@ def tf_idf(corpus: DataFrame, name: str = "filename", contents: str = "contents"
     corpus unless ``documents`` (a number or a one-value column) is given. A term in
     every document scores 0 and is kept.
     """
-    freqs = term_frequencies(corpus, name, contents)
-    df = freqs.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     n_docs = corpus.select(F.count(F.lit(1))).scalar() if documents is None else F.lit(documents)
+    return score_terms(term_frequencies(corpus, name, contents), n_docs, name)
+
+
+def score_terms(freqs: DataFrame, n_docs: Column, name: str = "filename") -> DataFrame:
+    """(term, filename, tf_idf) of counted terms; a plan reads ``freqs`` twice, so store them if they are costly."""
+    df = freqs.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     return freqs.join(df, "term").select(
         "term", name,
         (F.col("n") / F.col("doc_terms") * F.log10(n_docs.cast("double") / F.col("_df"))).alias("tf_idf"),

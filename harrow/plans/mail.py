@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from harrow.operators import terms
 from harrow.session import scratch
-from harrow.sources import corpus, sinks
+from harrow.sources import corpus, sinks, termindex
 from harrow.sources.files import read_table
 
 DUPLICATE_MAIL_FILES_SQL = """
@@ -66,28 +66,37 @@ def corpus_document_count(spark: SparkSession, root: str) -> DataFrame:
     return corpus.corpus_count(spark, out)
 
 
-def tf_idf_from_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """(term, filename, tf_idf) over a packed corpus, N taken from its stored count."""
-    records = corpus.read_corpus(spark, path)
-    return terms.tf_idf(records, documents=corpus.corpus_count(spark, path).scalar())
-
-
 def run_tf_idf(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> DataFrame:
-    """Standalone job: pack the files, score every term, write the scores.
+    """Standalone job: pack the files, index their terms, score every term, write the scores.
 
     Scores are computed once and stored as doubles in ``out/table``; the text output
     ``term TAB filename TAB score`` (at most 8 decimals) in ``out/scores`` is formatted
-    from that table. Returns the stored doubles.
+    from that table. Returns the stored doubles. The index in ``out/index`` serves searches.
     """
-    packed = f"{out}/corpus"
+    packed, index = f"{out}/corpus", f"{out}/index"
     pack_corpus_from(spark, root, packed, mode)
-    tf_idf_from_corpus(spark, packed).write.mode(mode).parquet(f"{out}/table")
+    termindex.write_term_index(corpus.read_corpus(spark, packed), index, mode)
+    scored = terms.score_terms(termindex.read_postings(spark, index), corpus.corpus_count(spark, packed).scalar())
+    scored.write.mode(mode).parquet(f"{out}/table")
     scores = spark.read.parquet(f"{out}/table")
     text = scores.select("term", "filename", F.expr("format_number(tf_idf, '0.########')").alias("tf_idf"))
     sinks.write_delimited(text, f"{out}/scores", "\t", mode)
     return scores
 
 
+def run_mail_search(spark: SparkSession, root: str, out: str, words: str = "note data costs", mode: str = "errorifexists") -> DataFrame:
+    """Standalone job: index the files in ``out/index`` and write those that hold any of ``words`` to ``out/found``, best first."""
+    termindex.write_term_index(_files(spark, root), f"{out}/index", mode)
+    found = termindex.search_terms(spark, f"{out}/index", words)
+    found.orderBy(F.desc("score"), "filename").write.mode(mode).parquet(f"{out}/found")
+    return spark.read.parquet(f"{out}/found")
+
+
+def mail_search(spark: SparkSession, root: str, words: str = "note data costs") -> DataFrame:
+    """(filename, matched, score): the mail files that best match ``words``, by TF-IDF."""
+    return run_mail_search(spark, root, scratch(spark, "mail_search"), words)
+
+
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF of every term in every mail file, from packed corpus to written scores."""
     return run_tf_idf(spark, root, scratch(spark, "tf_idf"))
@@ -95,7 +104,9 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
 
 def top_terms_per_document(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """(filename, rank, term, tf_idf): the ``k`` best-scoring terms of each file."""
-    return terms.top_terms(terms.tf_idf(_files(spark, root)), k)
+    index = scratch(spark, "term_index")
+    termindex.write_term_index(_files(spark, root), index)
+    return terms.top_terms(terms.score_terms(termindex.read_postings(spark, index), termindex.read_document_count(spark, index)), k)
 
 
 def mail_inverted_index(spark: SparkSession, root: str) -> DataFrame:

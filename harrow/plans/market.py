@@ -20,6 +20,7 @@ from harrow.session import scratch
 from harrow.sources import keyed, sinks
 from harrow.sources.exchange import read_sequence_file, write_sequence_file
 from harrow.sources.files import read_delimited, read_table
+from harrow.sources.ranges import load_bounds, read_ranges, save_bounds, write_ranges
 
 # ---------------------------------------------------------------------------------
 # SQL building blocks: the same results stated in plain SQL
@@ -585,3 +586,20 @@ def quote_load_delays(spark: SparkSession, root: str, grace_days: int = 1) -> Da
         F.count(F.when(delay > grace_days, F.lit(1))).alias("late_loads"),
         F.max(delay).alias("max_delay_days"),
     )
+
+
+def shared_symbol_ranges(spark: SparkSession, root: str, ranges: int = 5) -> DataFrame:
+    """(symbol, range, quote_rows, payout_rows): prices and dividends stored in the same symbol ranges.
+
+    The boundaries split the price rows evenly and are saved in ``bounds``; both tables are
+    written by them, sorted by symbol and date. The counts are of the stored rows.
+    """
+    base = scratch(spark, "symbol_ranges")
+    save_bounds(read_table(spark, root, "quotes", ["symbol"]), "symbol", f"{base}/bounds", ranges)
+    bounds, counts = load_bounds(spark, f"{base}/bounds"), {}
+    for table, date in (("quotes", "trade_date"), ("payouts", "ex_date")):
+        write_ranges(read_table(spark, root, table), "symbol", bounds, f"{base}/{table}", [date])
+        counts[table] = read_ranges(spark, f"{base}/{table}", "symbol string").groupBy("symbol", "range").count()
+    stored = joins.union_sources(counts, "table")
+    rows = lambda table, name: F.coalesce(F.sum(F.when(F.col("table") == table, F.col("count"))), F.lit(0)).alias(name)
+    return stored.groupBy("symbol", "range").agg(rows("quotes", "quote_rows"), rows("payouts", "payout_rows"))

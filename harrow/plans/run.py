@@ -15,7 +15,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from harrow.plans import logs, mail, market, signals, tables, text
+from harrow.plans import logs, mail, market, restatements, signals, tables, text
 
 JOBS = {
     "moving_average": market.run_moving_average,
@@ -29,9 +29,11 @@ JOBS = {
     "grep_token_count": text.run_grep_token_count,
     "inverted_index": text.run_inverted_index,
     "signals_after_drops": signals.run_signals_after_drops,
+    "close_restatements": restatements.run_close_restatements,
     "log_search": logs.run_log_search,
     "log_host_silences": logs.run_log_host_silences,
     "tf_idf": mail.run_tf_idf,
+    "mail_search": mail.run_mail_search,
     "state_average": tables.run_state_average,
     "population_totals": tables.run_population_totals,
 }
@@ -47,8 +49,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--symbol", help="keep this symbol only (exact match)")
     parser.add_argument("--size", type=int, help="rows in a window")
     parser.add_argument("--needle", help="text to search for")
+    parser.add_argument("--words", help="search words, separated by spaces")
+    parser.add_argument("--minutes", type=int, help="least length of a silence")
     args = parser.parse_args(argv)
-    options = {k: v for k in ("symbol", "size", "needle") if (v := getattr(args, k)) is not None}
+    options = {k: v for k in ("symbol", "size", "needle", "words", "minutes") if (v := getattr(args, k)) is not None}
     if unknown := options.keys() - inspect.signature(JOBS[args.job]).parameters.keys():
         parser.error(f"{args.job} takes no --{' or --'.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"harrow-{args.job}").getOrCreate()

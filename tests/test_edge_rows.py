@@ -9,7 +9,7 @@ import pytest
 
 from harrow.functions.csvline import parse_price_lines
 from harrow.operators import layout
-from harrow.plans import ingest, logs, mail, market, signals, tables, text
+from harrow.plans import ingest, logs, mail, market, restatements, signals, tables, text
 from tests.conftest import rows
 
 ONE_ROW = {"quote_load_counts", "corpus_document_count", "ingest_row_counts", "bloom_filter_merge"}
@@ -18,7 +18,7 @@ HELPERS = {"dividend_changes_frame", "moving_average_frame"}
 
 def jobs():
     """Every job that needs only a session and a folder of tables."""
-    for module in (market, ingest, text, logs, mail, tables, signals):
+    for module in (market, ingest, text, logs, mail, tables, signals, restatements):
         for name, job in vars(module).items():
             own = getattr(job, "__module__", "") == module.__name__ and not name.startswith("_") and name not in HELPERS
             if own and job.__code__.co_varnames[:2] == ("spark", "root") and job.__code__.co_argcount - len(job.__defaults__ or ()) == 2:
