@@ -66,18 +66,23 @@ def corpus_document_count(spark: SparkSession, root: str) -> DataFrame:
     return corpus.corpus_count(spark, out)
 
 
+def _stored_terms(files: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """The term frequencies of ``files``, written to ``path``: scoring reads them twice."""
+    terms.term_frequencies(files).write.mode(mode).parquet(path)
+    return files.sparkSession.read.parquet(path)
+
+
 def run_tf_idf(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> DataFrame:
-    """Standalone job: pack the files, index their terms, score every term, write the scores.
+    """Standalone job: pack the files, count their terms, score every term, write the scores.
 
-    Scores are computed once and stored as doubles in ``out/table``; the text output
-    ``term TAB filename TAB score`` (at most 8 decimals) in ``out/scores`` is formatted
-    from that table. Returns the stored doubles. The index in ``out/index`` serves searches.
+    Terms are extracted once, into ``out/terms``. Scores are computed once and stored as
+    doubles in ``out/table``; the text output ``term TAB filename TAB score`` (at most 8
+    decimals) in ``out/scores`` is formatted from that table. Returns the stored doubles.
     """
-    packed, index = f"{out}/corpus", f"{out}/index"
+    packed = f"{out}/corpus"
     pack_corpus_from(spark, root, packed, mode)
-    termindex.write_term_index(corpus.read_corpus(spark, packed), index, mode)
-    scored = terms.score_terms(termindex.read_postings(spark, index), corpus.corpus_count(spark, packed).scalar())
-    scored.write.mode(mode).parquet(f"{out}/table")
+    counted = _stored_terms(corpus.read_corpus(spark, packed), f"{out}/terms", mode)
+    terms.score_terms(counted, corpus.corpus_count(spark, packed).scalar()).write.mode(mode).parquet(f"{out}/table")
     scores = spark.read.parquet(f"{out}/table")
     text = scores.select("term", "filename", F.expr("format_number(tf_idf, '0.########')").alias("tf_idf"))
     sinks.write_delimited(text, f"{out}/scores", "\t", mode)
@@ -104,9 +109,9 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
 
 def top_terms_per_document(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """(filename, rank, term, tf_idf): the ``k`` best-scoring terms of each file."""
-    index = scratch(spark, "term_index")
-    termindex.write_term_index(_files(spark, root), index)
-    return terms.top_terms(terms.score_terms(termindex.read_postings(spark, index), termindex.read_document_count(spark, index)), k)
+    files = _files(spark, root)
+    counted = _stored_terms(files, scratch(spark, "term_frequencies"))
+    return terms.top_terms(terms.score_terms(counted, files.select(F.count(F.lit(1))).scalar()), k)
 
 
 def mail_inverted_index(spark: SparkSession, root: str) -> DataFrame:
