@@ -46,7 +46,12 @@ class Encoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The packed ids of each text; None counts as empty."""
-        return [b"".join(map(self.known.__getitem__, self.pieces(text or ""))) for text in texts]
+        out = []
+        for text in texts:
+            pieces = self.pieces(text or "")
+            # Looked up only now, as new pieces may have started the memory anew.
+            out.append(b"".join(map(self.known.__getitem__, pieces)))
+        return out
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text, all of them known."""

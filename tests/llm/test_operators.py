@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from harrow.llm import idfile, linedup, mixing, neardup, packing, passages, privacy, quality, vectors, warc
+from harrow.llm import idfile, linedup, mixing, neardup, packing, passages, privacy, quality, tokens, vectors, warc
 from harrow.llm.tokens import Encoder, vocabulary
 from harrow.session import scratch
 
@@ -257,6 +257,13 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name):
         assert np.frombuffer(pieces.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json"])
+def test_texts_keep_their_ids_when_the_memory_of_pieces_starts_anew(monkeypatch, name):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    texts = [prose(seed, 30) for seed in range(20)] + [prose(20, 200)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in Encoder(vocabulary(name)).encode(texts)] == [ids_of(t, name) for t in texts]
+
+
 def test_pipeline_on_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
