@@ -1,10 +1,10 @@
 """TF-IDF over a corpus of (filename, contents) documents.
 
-Each document is one row, so its kept terms and their total are computed inside the
-row before anything shuffles. Term counts per (term, document) are then combined
-map-side. Document frequency is an aggregate per term joined back on the term, not a
-window: a window by term would send every posting of a common word to one task,
-while the join lets adaptive execution split a hot term across tasks.
+Each document is one row, so its kept terms, their counts and their total are computed
+inside the row before anything shuffles. Document frequency is an aggregate per term
+joined back on the term, not a window: a window by term would send every posting of a
+common word to one task, while the join lets adaptive execution split a hot term across
+tasks.
 """
 
 from __future__ import annotations
@@ -18,25 +18,51 @@ from harrow.session import spread
 
 def document_terms(corpus: DataFrame, name: str = "filename", contents: str = "contents") -> DataFrame:
     """(filename, terms, doc_terms): the kept terms of each document and their number."""
-    return spread(corpus.select(name, contents)).select(name, mail_terms(decode_utf8(F.col(contents))).alias("terms")).withColumn(
+    return corpus.select(name, mail_terms(decode_utf8(F.col(contents))).alias("terms")).withColumn(
         "doc_terms", F.size("terms").cast("bigint")
     )
 
 
 def extract_terms(corpus: DataFrame, name: str = "filename", contents: str = "contents") -> DataFrame:
     """(filename, term): one row per kept term occurrence."""
-    return document_terms(corpus, name, contents).select(name, F.explode("terms").alias("term"))
+    return document_terms(spread(corpus.select(name, contents)), name, contents).select(name, F.explode("terms").alias("term"))
+
+
+def count_within(terms: str) -> Column:
+    """Array of (term, n) for an array of terms.
+
+    Equal terms stand side by side once sorted, so a term occurs as often as the next one begins after it.
+    """
+    # Arrays used inside lambdas are bound as elements first, or they would be computed anew for every term.
+    once = lambda value, body: F.transform(F.array(value), body)[0]
+    firsts = lambda ordered: F.filter(
+        F.transform(ordered, lambda t, i: F.struct(t.alias("term"), i.alias("at"))),
+        lambda f: (f["at"] == 0) | (f["term"] != F.get(ordered, f["at"] - 1)),
+    )
+    counts = lambda found: F.transform(found, lambda f, i: F.struct(
+        f["term"].alias("term"), (F.coalesce(F.get(found, i + 1)["at"], F.size(terms)) - f["at"]).cast("bigint").alias("n")))
+    return once(F.sort_array(terms), lambda ordered: once(firsts(ordered), counts))
+
+
+def explode_counts(docs: DataFrame, name: str) -> DataFrame:
+    """(term, filename, n, doc_terms) of each row of ``document_terms``, counted within the row."""
+    return docs.select(name, "doc_terms", F.explode(count_within("terms")).alias("c")).select("c.term", name, "c.n", "doc_terms")
 
 
 def term_frequencies(corpus: DataFrame, name: str = "filename", contents: str = "contents") -> DataFrame:
-    """(term, filename, n, doc_terms): occurrences per term and document, with the document's total."""
-    return (
-        document_terms(corpus, name, contents)
-        .select(name, "doc_terms", F.explode("terms").alias("term"))
-        .groupBy("term", name, "doc_terms")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("term", name, "n", "doc_terms")
+    """(term, filename, n, doc_terms): occurrences per term and document, with the document's total.
+
+    Terms are counted within their row, so a task needs no memory for those of all its
+    documents. Only rows that share their name with another are added up by key.
+    """
+    names = corpus.groupBy(F.col(name).alias("_name")).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = names.where(F.col("_rows") > 1).select("_name")
+    docs, same = spread(corpus.select(name, contents)), F.col(name).eqNullSafe(F.col("_name"))
+    single, several = (
+        explode_counts(document_terms(docs.join(repeated, same, how), name, contents), name) for how in ("left_anti", "left_semi")
     )
+    summed = several.groupBy("term", name, "doc_terms").agg(F.sum("n").alias("n"))
+    return single.unionByName(summed)
 
 
 def term_counts(corpus: DataFrame, name: str = "filename", contents: str = "contents") -> DataFrame:

@@ -65,6 +65,13 @@ def test_no_python_in_term_extraction(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_tasks_that_extract_terms_keep_none(spark):
+    corpus = spark.createDataFrame([("a", b"The cat")], "filename string, contents binary")
+    # A plan is printed from its result down to its scans. Only terms of repeated names are grouped.
+    plan = plan_of(terms.term_frequencies(corpus))
+    assert "keys=[term" not in plan[: plan.index("LeftAnti")]
+
+
 def test_bloom_probe_does_not_shuffle_probed_side(spark):
     keys = spark.range(100).select(F.col("id").cast("string").alias("k"))
     probe = spark.range(1000).select(F.col("id").cast("string").alias("k"))

@@ -196,3 +196,12 @@ def test_silences_match_a_plain_loop(spark):
     rng.shuffle(lines)
     frame = spark.createDataFrame(lines, "host string, line string").repartition(5)
     assert rows(logs.host_silences(frame)) == expected
+
+
+def test_terms_of_files_with_the_same_name_are_added_up(spark):
+    files = [("a", b"cat dog cat"), ("a", b"Dog dog owl"), ("a", b"cat"), (None, b"cat"), (None, b"cat"), ("b", b"x2 x2 9y the"), ("c", b"")]
+    corpus = spark.createDataFrame(files, "filename string, contents binary")
+    assert rows(terms.term_frequencies(corpus)) == [
+        ("cat", None, 2, 1), ("cat", "a", 1, 1), ("cat", "a", 2, 3), ("dog", "a", 3, 3), ("owl", "a", 1, 3), ("x2", "b", 2, 2),
+    ]
+    assert rows(terms.term_postings(corpus)) == [("cat", ["a"], 1), ("dog", ["a"], 1), ("owl", ["a"], 1), ("x2", ["b"], 1)]
