@@ -103,14 +103,14 @@ def top_terms(scores: DataFrame, k: int = 5, name: str = "filename", score: str
 def term_postings(corpus: DataFrame, name: str = "filename", contents: str = "contents", salt: int = 16) -> DataFrame:
     """(term, filenames, df): the sorted distinct documents holding each term.
 
-    Distinct (term, document) pairs are first gathered in ``salt`` slices per term,
-    so a term found in every document is collected by many tasks before the final
-    merge of its slices.
+    The documents of a term are first gathered in ``salt`` slices, so a term found in
+    every document is collected by many tasks before the final merge of its slices. The
+    pairs move to their slice before they are gathered: a task that extracts terms keeps none.
     """
-    pairs = extract_terms(corpus, name, contents).distinct()
-    sliced = pairs.groupBy("term", F.pmod(F.xxhash64(name), F.lit(salt)).alias("_slice")).agg(
-        F.collect_list(name).alias("_names")
-    )
+    docs = document_terms(spread(corpus.select(name, contents)), name, contents)
+    pairs = docs.select(name, F.explode(F.array_distinct("terms")).alias("term"))
+    placed = pairs.withColumn("_slice", F.pmod(F.xxhash64(name), F.lit(salt))).repartition("term", "_slice")
+    sliced = placed.groupBy("term", "_slice").agg(F.collect_set(name).alias("_names"))
     return sliced.groupBy("term").agg(F.array_sort(F.flatten(F.collect_list("_names"))).alias("filenames")).select(
         "term", "filenames", F.size("filenames").cast("bigint").alias("df")
     )

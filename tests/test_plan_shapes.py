@@ -70,6 +70,8 @@ def test_tasks_that_extract_terms_keep_none(spark):
     # A plan is printed from its result down to its scans. Only terms of repeated names are grouped.
     plan = plan_of(terms.term_frequencies(corpus))
     assert "keys=[term" not in plan[: plan.index("LeftAnti")]
+    postings = plan_of(terms.term_postings(corpus))
+    assert "Aggregate" not in postings[postings.rindex("hashpartitioning(term") :]
 
 
 def test_bloom_probe_does_not_shuffle_probed_side(spark):
