@@ -14,15 +14,20 @@ its earliest line first; only lines that this leaves standing meet the others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.llm.common import spare, stored, words
+from harrow.llm.common import settled, spare, stored, words
 from harrow.sources.files import read_table
 
 #: Words are classed by the top bits of their hash; the classes' frequencies give the order of words.
 SLOT_BITS = 18
 LOW = 64 - SLOT_BITS
+#: Lines meet by the words of one part after the other, so the disk holds the shuffled words of one part only.
+PARTS = 4
 
 
 def hashed(word: Column) -> Column:
@@ -87,13 +92,12 @@ def word_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     places = stored(wanted.groupBy("id.doc").agg(F.collect_set("id.line").alias("places")), "wanted-lines")
     near = docs.join(places, "doc").select("doc", F.transform(F.split("text", "\n"), lambda x, i: F.when(F.array_contains("places", i), x).otherwise("")).alias("l"))
     lines = lines_of(near.select("doc", F.array_join("l", "\n").alias("text")))
-    return stored(lines.select(F.struct("doc", "line").alias("id"), "words"), "line-words")
+    return lines.select(F.struct("doc", "line").alias("id"), "words")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The ``x`` of those pairs of lines (x, y) whose whole word sets are similar enough."""
-    pairs = stored(pairs, "line-pairs")
-    sets = word_sets(pairs.select(F.col("x").alias("id")).union(pairs.select("y")), docs)
+    """The ``x`` of those stored pairs of lines (x, y) whose whole word sets are similar enough."""
+    sets = settled(lambda: word_sets(pairs.select(F.col("x").alias("id")).union(pairs.select("y")), docs), "line-words")
     both = pairs.join(sets.toDF("x", "_x"), "x").join(sets.toDF("y", "_y"), "y")
     shared = F.size(F.array_intersect("_x", "_y"))
     return both.where(100 * shared >= percent * (F.size("_x") + F.size("_y") - shared)).select("x").distinct()
@@ -111,7 +115,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     # One row per distinct set, for its earliest line. Small sets resemble equal ones only and go no further.
     firsts = lines.groupBy("k", "k2").agg(F.min(F.struct("doc", "line", "n", "even", "odd", "prefix")).alias("f"))
     sets = stored(firsts.where(F.col("f.n") * (100 - percent) >= percent).select("f.*"), "line-sets")
-    marks = sets.select(F.struct("doc", "line").alias("id"), "n", "even", "odd", F.posexplode("prefix").alias("at", "word"))
+
+    def marks(sets: DataFrame, part: int) -> DataFrame:
+        found = sets.select(F.struct("doc", "line").alias("id"), "n", "even", "odd", F.posexplode("prefix").alias("at", "word"))
+        return found.where(F.pmod("word", F.lit(PARTS)) == part)
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
         a, b = (df.select("word", *(F.col(c).alias(s + c) for c in ("id", "n", "at", "even", "odd"))) for df, s in ((later, "x"), (earlier, "y")))
@@ -123,21 +130,28 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         met = a.join(b, "word").where(long_enough & near_start & alike & (F.col("yid") < F.col("xid")))
         return met.select(F.col("xid").alias("x"), F.col("yid").alias("y")).distinct()
 
-    # The earliest line of each word comes first, and what it leaves then meets all others. Of two
-    # lines equally long, one of even fewer first words is shared, which is enough for the crowds.
-    starts = marks.where((100 + percent) * F.col("at") <= (100 - percent) * F.col("n"))
-    heads = starts.groupBy("word").agg(F.min(F.struct("id", "n", "at", "even", "odd")).alias("f"), F.count(F.lit(1)).alias("lines"))
-    heads = heads.where("lines > 1").select("word", "f.*")
-    gone = stored(confirmed(pairs(starts, heads), docs, percent), "near-lines")
-    left = marks.join(gone.select(F.col("x").alias("id")), "id", "left_anti")
-    more = confirmed(pairs(left, marks), docs, percent)
+    def similar(met: Callable[[int], DataFrame]) -> DataFrame:
+        """The lines confirmed by the pairs that ``met`` finds in each part of the words."""
+        found = lambda: reduce(DataFrame.union, [stored(met(part), "line-pairs") for part in range(PARTS)]).distinct()
+        return settled(lambda: confirmed(settled(found, "line-pairs"), docs, percent), "near-lines")
+
+    def with_earliest(part: int) -> DataFrame:
+        # Of two lines equally long, one of even fewer first words is shared, which is enough for the crowds.
+        starts = marks(sets, part).where((100 + percent) * F.col("at") <= (100 - percent) * F.col("n"))
+        heads = starts.groupBy("word").agg(F.min(F.struct("id", "n", "at", "even", "odd")).alias("f"), F.count(F.lit(1)).alias("lines"))
+        return pairs(starts, heads.where("lines > 1").select("word", "f.*"))
+
+    # The earliest line of each word comes first, and what it leaves then meets all others.
+    gone = similar(with_earliest)
+    left = stored(sets.join(gone.select("x.doc", "x.line"), ["doc", "line"], "left_anti"), "lines-left")
+    more = similar(lambda part: pairs(marks(left, part), marks(sets, part)))
     near = gone.union(more).distinct().select("x.doc", "x.line", F.lit(True).alias("near"))
 
     firsts = lines.groupBy("k", "k2").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
     near = near.select(F.struct("doc", "line").alias("first"), "near")
     verdict = firsts.join(near, "first", "left").where(F.col("near") | (F.col("copies") > 1)).select("k", "k2", "first", F.coalesce("near", F.lit(False)).alias("near"))
     again = lines.join(verdict, ["k", "k2"]).where(F.col("near") | (F.struct("doc", "line") != F.col("first")))
-    return stored(again.groupBy("doc").agg(F.collect_set("line").alias("lines")), "repeated-lines")
+    return again.groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -152,7 +166,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     ``removed_lines``, with underscores before the name if ``docs`` has such a column.
     """
     out, gone = spare(docs, "removed_lines"), spare(docs, "_repeated")
-    found = repeated_lines(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), percent)
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    found = settled(lambda: repeated_lines(texts, percent), "repeated-lines")
     found = found.select(F.struct("doc").alias("_doc"), F.col("lines").alias(gone))
     joined = docs.join(found, F.struct(F.col(key).alias("doc")) == found["_doc"], "left").drop("_doc")
     lines = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(gone, i))

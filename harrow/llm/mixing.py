@@ -23,7 +23,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.llm.common import let, stored
+from harrow.llm.common import let, passing, stored
 from harrow.sources.files import read_table
 
 SLOTS = 1 << 15
@@ -52,8 +52,10 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tupl
 
     Fitted on all of ``docs`` (key, text) that ``labelled`` (key, domain) names.
     """
-    known = docs.join(labelled.where(F.col("domain").isin(domains)), "key").select("domain", present(F.col("text")).alias("seen"))
-    known = known.dropDuplicates()  # a text that occurs thousands of times says no more than once
+    # Labels grow with the corpus, so no task holds them all.
+    known = docs.join(labelled.where(F.col("domain").isin(domains)).hint("merge"), "key").select("domain", present(F.col("text")).alias("seen"))
+    # A text that occurs thousands of times says no more than once.
+    known = stored(known.dropDuplicates(), "labelled-words")
     sizes = {r["domain"]: r["n"] for r in known.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
     size = [sizes.get(d, 0) for d in domains]
     total = sum(size) or 1
@@ -154,7 +156,8 @@ def mix(
     numbers = [F.when(F.col("source").eqNullSafe(F.lit(n)), j) for j, n in enumerate(names)]
     home = F.coalesce(*numbers, F.lit(0)).alias("home")
 
-    telling, shares = posteriors(texts.select("key", "text"), labelled.toDF("key", "domain"), domains)
+    with passing():
+        telling, shares = posteriors(texts.select("key", "text"), labelled.toDF("key", "domain"), domains)
     chance = F.pmod(F.xxhash64(F.lit("copies"), "key", "text"), F.lit(1 << 20)) / float(1 << 20)
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("bigint")
     counted = texts.select("key", "source", home, chance.alias("chance"), n_tokens.alias("n_tokens"), present(F.col("text")).alias("seen"), *rest)
