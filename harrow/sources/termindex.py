@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from harrow.operators.terms import score_terms, term_frequencies
 
 POSTING_SCHEMA = "term string, filename string, n bigint, doc_terms bigint, bucket int"
-#: Folders that terms are spread over, and the files of each, so that a term found everywhere is written by several tasks.
-BUCKETS, FILES = 32, 4
+#: Folders that terms are spread over, and the least number of slices of each, so that a term found everywhere is written by several tasks.
+BUCKETS, SLICES = 32, 4
 
 
 def _bucket(term: Column | str) -> Column:
@@ -26,7 +26,9 @@ def _bucket(term: Column | str) -> Column:
 def write_term_index(corpus: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Index the (filename, contents) rows of ``corpus`` at ``path``."""
     postings = term_frequencies(corpus).withColumn("bucket", _bucket("term"))
-    spread = postings.repartition("bucket", F.pmod(F.xxhash64("filename"), F.lit(FILES))).sortWithinPartitions("bucket", "term")
+    # With several slices for each shuffle partition, all of them get a like share to sort, however many there are.
+    slices = max(SLICES, 4 * int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")) // BUCKETS)
+    spread = postings.repartition("bucket", F.pmod(F.xxhash64("filename"), F.lit(slices))).sortWithinPartitions("bucket", "term")
     spread.write.mode(mode).partitionBy("bucket").parquet(f"{path}/postings")
     corpus.agg(F.count(F.lit(1)).alias("documents")).write.mode(mode).parquet(f"{path}/documents")
 

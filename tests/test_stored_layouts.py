@@ -13,6 +13,7 @@ import pytest
 from harrow.functions.text import STOP_WORDS
 from harrow.operators import series
 from harrow.plans import market, restatements
+from harrow.session import settings
 from harrow.sources import ranges, termindex
 from tests.conftest import rows
 
@@ -33,6 +34,14 @@ def test_search_scores_files_by_tf_idf_and_reads_few_buckets(spark, tmp_out):
     assert "PartitionFilters: [isnotnull(bucket" in postings._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_common_term_is_sorted_by_more_tasks_where_shuffles_have_more_partitions(spark, tmp_out):
+    corpus = spark.createDataFrame([(f"f{i}", b"note") for i in range(200)], "filename string, contents binary")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        termindex.write_term_index(corpus, f"{tmp_out}/index")
+    assert len(glob.glob(f"{tmp_out}/index/postings/bucket=*/*.parquet")) > 4
+    assert termindex.read_postings(spark, f"{tmp_out}/index", ["note"]).count() == 200
+
+
 def test_tables_written_by_saved_bounds_line_up(spark, tmp_out):
     rng, schema = random.Random(14), "k string, n int"
     first = [(f"k{min(int(rng.expovariate(0.1)), 40):02}", i) for i in range(500)]
