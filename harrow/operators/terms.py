@@ -91,10 +91,14 @@ def score_terms(freqs: DataFrame, n_docs: Column, name: str = "filename") -> Dat
 
 
 def top_terms(scores: DataFrame, k: int = 5, name: str = "filename", score: str = "tf_idf") -> DataFrame:
-    """Per document, the ``k`` highest scores, ties by term ascending, with ``rank`` 1..k."""
+    """Per document, the ``k`` highest scores, ties by term ascending, with ``rank`` 1..k.
+
+    Scores move to their document's partition before they are sorted. Otherwise each task that
+    reads them would sort all it reads, which is far more in memory than in a compressed file.
+    """
     w = Window.partitionBy(name).orderBy(F.col(score).desc(), F.col("term").asc())
     return (
-        scores.withColumn("rank", F.row_number().over(w).cast("int"))
+        scores.repartition(name).withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
         .select(name, "rank", "term", score)
     )

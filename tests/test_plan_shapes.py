@@ -95,3 +95,11 @@ def test_loads_are_probed_before_bars_are_resolved(spark, data_dir):
     assert plan.count("hashpartitioning") == 2
     # A plan is printed from its result down to its scans.
     assert plan.index("BroadcastHashJoin") > plan.rindex("hashpartitioning")
+
+
+def test_top_terms_sort_scores_only_after_the_exchange_by_file(spark):
+    scores = spark.createDataFrame([("a", "f", 1.0), ("b", "f", 2.0), ("c", "f", 2.0)], "term string, filename string, tf_idf double")
+    top = terms.top_terms(scores, 2)
+    plan = plan_of(top)
+    assert len(exchanges(plan)) == 1 and plan.rindex("Sort [") < plan.index("Exchange hashpartitioning(filename")
+    assert sorted((r.rank, r.term) for r in top.collect()) == [(1, "b"), (2, "c")]
