@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,9 +56,10 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         slots = ((left * 40_503 + right) & 0xFFFFF).astype(np.int32)
         busy = (np.bincount(slots, minlength=1 << 20) >= OFTEN)[slots] & ~last[:-1]
         at = np.flatnonzero(busy)
-        pairs, where, counts = np.unique(left[at] << 32 | right[at], return_inverse=True, return_counts=True)
-        chosen = np.argsort(-counts, kind="stable")[:RULES]
-        chosen = chosen[counts[chosen] >= OFTEN]
+        where, pairs = pd.factorize(left[at] << 32 | right[at])
+        counts = np.bincount(where, minlength=pairs.size)
+        chosen = np.flatnonzero(counts >= OFTEN)
+        chosen = chosen[np.lexsort((pairs[chosen], -counts[chosen]))][:RULES]
         if not chosen.size:
             break
         number = np.full(pairs.size, -1)

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Sequence
 from functools import lru_cache
 
-import numpy as np
-
 #: A piece ends before a space or line feed that follows a non-space, or at the text's end.
 PIECE = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-#: Texts without this are cut by plain string functions, with NUL as the mark of a cut.
-UNUSUAL = re.compile(r"\s[ \n]|\0")
+#: Texts without this and without NUL are cut by plain string functions, with NUL as the mark of a cut.
+UNUSUAL = re.compile(r"[ \n](?<=\s[ \n])")
+
+#: Marks that are encoded apart from a letter before them: no vocabulary used here joins the two.
+MARKS = ".,;:!?#$%&*"
 
 #: Pieces remembered by one Python worker, about 250 bytes each; the memory starts anew when it is full.
 REMEMBERED = 1_000_000
@@ -43,6 +45,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[str, bytes] = {}
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(c for c in MARKS if c not in special)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The packed ids of each text; None counts as empty."""
@@ -55,7 +59,7 @@ class Encoder:
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text, all of them known."""
-        if UNUSUAL.search(text):
+        if "\0" in text or UNUSUAL.search(text):
             pieces = PIECE.findall(text)
         else:
             pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
@@ -64,11 +68,26 @@ class Encoder:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = {}
                 new = set(pieces)
-            names = list(new)
-            for piece, e in zip(names, self.tokenizer.encode_batch_fast(names, add_special_tokens=False)):
-                self.known[piece] = np.array(e.ids, "<u4").tobytes()
+            self.learn(new)
         return pieces
 
+    def learn(self, new: set[str]) -> None:
+        """Remember the ids of ``new``; what is left of them without the marks at their end is often known already."""
+        known, parts, marked = self.known, set(), []
+        for piece in new:
+            word = piece.rstrip(self.marks)
+            if word != piece and word[-1:].isalpha() and word[-1] < "\u0250":
+                marks = piece[len(word) :]
+                marked.append((piece, word, marks))
+                parts.update((word, marks))
+            else:
+                parts.add(piece)
+        names = list(parts.difference(known))
+        for part, e in zip(names, self.tokenizer.encode_batch_fast(names, add_special_tokens=False)):
+            known[part] = struct.pack(f"<{len(e.ids)}I", *e.ids)
+        for piece, word, marks in marked:
+            known[piece] = known[word] + known[marks]
+
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> Encoder:

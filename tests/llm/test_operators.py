@@ -257,6 +257,14 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name):
         assert np.frombuffer(pieces.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_once_whatever_marks_follow(name):
+    texts = ["word word. word, word!?", "it's. 'd. ΟΔΟΣ. e\u0301. (word). 5,000. x_. ... .a &c.;", "<|endoftext|>. word...<|endoftext|>"]
+    encoder = Encoder(vocabulary(name))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [ids_of(t, name) for t in texts]
+    assert " word" in encoder.known and {".", ",", "!?"} <= encoder.known.keys()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_texts_keep_their_ids_when_the_memory_of_pieces_starts_anew(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED", 50)
